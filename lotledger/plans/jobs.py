@@ -19,7 +19,7 @@ from lotledger.functions.codes import cost_center as cost_center_of
 from lotledger.functions.codes import meter_tier as meter_tier_of
 from lotledger.functions.codes import status_priority as status_priority_of
 from lotledger.functions.text import account_number as account_number_of
-from lotledger.operators import accounts, addresses, graph, intervals, meters, quality, stats
+from lotledger.operators import accounts, addresses, consumption, graph, intervals, meters, quality, stats
 from lotledger.plans import reports, rollups
 from lotledger.sources import publish, sinks
 from lotledger.sources import tables as source_tables
@@ -254,6 +254,16 @@ def meter_count_by_period(spark: SparkSession, location: str) -> DataFrame:
     return stats.meter_count_by_period(t.ub_meter_hist, t.ub_master)
 
 
+def billed_consumption_by_period(spark: SparkSession, location: str) -> DataFrame:
+    """Per period: billed rows, accounts and consumption."""
+    return consumption.billed_consumption_by_period(_t(spark, location).ub_meter_hist)
+
+
+def consumption_spikes(spark: SparkSession, location: str) -> DataFrame:
+    """Account periods whose billed consumption jumps above the account's recent median."""
+    return consumption.consumption_spikes(_t(spark, location).ub_meter_hist)
+
+
 def approx_billed_accounts_by_period(spark: SparkSession, location: str) -> DataFrame:
     """Per period: a sketched count of distinct billed accounts."""
     return stats.approx_billed_accounts_by_period(_t(spark, location).ub_meter_hist)
