@@ -19,6 +19,8 @@ from lotledger.functions.codes import cost_center as cost_center_of
 from lotledger.functions.codes import meter_tier as meter_tier_of
 from lotledger.functions.codes import status_priority as status_priority_of
 from lotledger.functions.text import account_number as account_number_of
+from lotledger.functions.text import service_address as service_address_of
+from lotledger.functions.text import us_date as us_date_of
 from lotledger.operators import accounts, addresses, consumption, graph, intervals, meters, quality, stats
 from lotledger.plans import reports, rollups
 from lotledger.sources import publish, sinks
@@ -59,6 +61,15 @@ def lot_address_keys(spark: SparkSession, location: str) -> DataFrame:
     return addresses.lot_addresses(_t(spark, location).lot).select("lot_no", "address_key")
 
 
+def service_address(spark: SparkSession, location: str) -> DataFrame:
+    """Per lot: the one-line service address built from its parts."""
+    lot = _t(spark, location).lot
+    return lot.select(
+        "lot_no",
+        service_address_of("street_number", "street_directional", "street_name", "addr_2").alias("service_address"),
+    )
+
+
 def filter_address(spark: SparkSession, location: str, address: str | None = SAMPLE_ADDRESS) -> DataFrame:
     """Lots whose full address matches a typed address."""
     found = addresses.filter_address(addresses.lot_addresses(_t(spark, location).lot), address)
@@ -85,6 +96,16 @@ def account_number(spark: SparkSession, location: str) -> DataFrame:
     return master.select("ub_master_id", account_number_of("cust_no", "cust_sequence").alias("account_no"))
 
 
+def us_date(spark: SparkSession, location: str) -> DataFrame:
+    """Per account: its connect and final dates as ``MM/dd/yyyy`` text, as the reports print them."""
+    master = _t(spark, location).ub_master
+    return master.select(
+        "ub_master_id",
+        us_date_of("connect_date").alias("connect_date_text"),
+        us_date_of("final_date").alias("final_date_text"),
+    )
+
+
 def lot_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Accounts attached to a lot, with account numbers."""
     return accounts.lot_accounts(_t(spark, location).ub_master)
@@ -466,6 +487,24 @@ def write_report(spark: SparkSession, location: str) -> DataFrame:
     return sinks.read_report(spark, root)
 
 
+def label_columns(spark: SparkSession, location: str) -> DataFrame:
+    """The meter inventory under the column headings the business reads."""
+    report = reports.meter_inventory(_t(spark, location))
+    return sinks.label_columns(report, reports.display_labels(reports.INVENTORY_COLUMNS))
+
+
+def report_step(spark: SparkSession, location: str) -> DataFrame:
+    """The billed summary's account step: per lot, first connection and newest ACTIVE account."""
+    step = reports.report_step(_t(spark, location), "billed", "accounts")
+    return step.select(
+        "lot_no",
+        "first_connection_date",
+        F.col("shown.account_no").alias("latest_active_account"),
+        F.col("shown.connect_date").alias("latest_account_start_date"),
+        F.col("shown.final_date").alias("latest_account_end_date"),
+    )
+
+
 def load_tables(spark: SparkSession, location: str) -> DataFrame:
     """Per table: rows, null keys, repeated keys and repeated rows; bad-key rows quarantined."""
     t = _t(spark, location)
