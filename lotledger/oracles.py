@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("lotledger.operators", "lotledger.plans")
+SQL_PACKAGES = ("lotledger.operators", "lotledger.plans", "lotledger.sources")
 
 
 def all_sql() -> dict[str, str]:
