@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,61 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six tables every report reads, as lazy DataFrames."""
+    """The six tables every report reads, as lazy DataFrames.
 
-    lot: DataFrame
-    ub_master: DataFrame
-    ub_meter_hist: DataFrame
-    ub_meter_con: DataFrame
-    ub_device: DataFrame
-    ub_device_type: DataFrame
+    Built either from six DataFrames (``Tables(lot=..., ub_master=..., ...)``)
+    or from a ``reader`` that opens one table by name. With a reader each
+    table is opened on first use only, so a job over two tables never lists
+    or checks the files of the other four.
+    """
+
+    __slots__ = ("_frames", "_reader")
+
+    def __init__(self, reader: Callable[[str], DataFrame] | None = None, **frames: DataFrame) -> None:
+        unknown = sorted(set(frames) - set(TABLE_NAMES))
+        if unknown:
+            raise TypeError(f"unknown tables: {', '.join(unknown)}")
+        missing = sorted(set(TABLE_NAMES) - set(frames))
+        if reader is None and missing:
+            raise TypeError(f"missing tables: {', '.join(missing)}")
+        self._frames: dict[str, DataFrame] = dict(frames)
+        self._reader = reader
+
+    def table(self, name: str) -> DataFrame:
+        """The DataFrame of table ``name``, opened now if not yet opened."""
+        if name not in self._frames:
+            if name not in TABLE_NAMES:
+                raise KeyError(name)
+            self._frames[name] = self._reader(name)
+        return self._frames[name]
+
+    @property
+    def lot(self) -> DataFrame:
+        return self.table("lot")
+
+    @property
+    def ub_master(self) -> DataFrame:
+        return self.table("ub_master")
+
+    @property
+    def ub_meter_hist(self) -> DataFrame:
+        return self.table("ub_meter_hist")
+
+    @property
+    def ub_meter_con(self) -> DataFrame:
+        return self.table("ub_meter_con")
+
+    @property
+    def ub_device(self) -> DataFrame:
+        return self.table("ub_device")
+
+    @property
+    def ub_device_type(self) -> DataFrame:
+        return self.table("ub_device_type")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def _compatible(stored: DataType, declared: DataType, column: str) -> bool:
@@ -84,16 +126,15 @@ def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> D
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
-    """Scan the six tables stored under ``location``.
+    """The six tables stored under ``location``.
 
-    Nothing is read beyond Parquet footers until an action runs; column
-    pruning and filter pushdown reach each scan through the returned plans.
+    A table's files are listed and its schema checked when a job first
+    uses it; nothing is read beyond Parquet footers until an action runs.
+    Column pruning and filter pushdown reach each scan through the plans.
     """
-    return Tables(**{name: read_table(spark, location, name) for name in TABLE_NAMES})
+    return Tables(reader=lambda name: read_table(spark, location, name))
 
 
 def load_catalog_tables(spark: SparkSession, namespace: str) -> Tables:
     """Scan the six tables from a catalog namespace such as ``billing.dbo``."""
-    return Tables(
-        **{name: read_catalog_table(spark, f"{namespace}.{name}", name) for name in TABLE_NAMES}
-    )
+    return Tables(reader=lambda name: read_catalog_table(spark, f"{namespace}.{name}", name))
