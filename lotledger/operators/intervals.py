@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.codes import cost_center
 from lotledger.operators.accounts import ACCOUNT_KEY
-from lotledger.operators.ranking import best_of
 
 
 def _valid_tenancies(master: DataFrame) -> DataFrame:
@@ -147,24 +146,33 @@ def in_force_counts_monthly(
     Each account is expanded only into the month starts its own interval
     contains (at most the months of the span), never crossed with all
     dates. A lot takes the cost center of its newest account in force on
-    that date.
+    that date (latest connect date, then highest id).
+
+    "Newest" is settled once, before the expansion: accounts are sorted by
+    connect date and id across the cluster (range partitions on a unique
+    key, so no date or lot lands in one task) and numbered in that order.
+    Picking the newest account per lot and month is then ``max_by`` over
+    that number, whose buffer is fixed-width, so Spark runs the large
+    aggregation as a hash aggregate, combined map-side.
     """
     lo, hi = F.lit(dt.date(first.year, first.month, 1)), F.lit(dt.date(last.year, last.month, 1))
     accounts = master.where(F.col("lot_no").isNotNull() & F.col("connect_date").isNotNull())
+    ordered = (
+        accounts.select("lot_no", "ub_master_id", "connect_date", "final_date", "billing_cycle")
+        .orderBy("connect_date", "ub_master_id")
+        .withColumn("_newness", F.monotonically_increasing_id())
+    )
     start = F.greatest(_first_month_start_on_or_after(F.col("connect_date")), lo)
     end = F.least(F.coalesce(F.trunc("final_date", "month"), hi), hi)
-    months = accounts.where(start <= end).select(
+    months = ordered.where(start <= end).select(
         "lot_no",
-        "ub_master_id",
-        "connect_date",
+        "_newness",
         "billing_cycle",
         F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("as_of"),
     )
-    shown = months.groupBy("as_of", "lot_no").agg(
-        best_of([F.col("connect_date"), F.col("ub_master_id")], [F.col("billing_cycle")]).alias("_shown")
-    )
+    shown = months.groupBy("as_of", "lot_no").agg(F.max_by("billing_cycle", "_newness").alias("billing_cycle"))
     return (
-        shown.select("as_of", cost_center(F.col("_shown.billing_cycle")).alias("cost_center"))
+        shown.select("as_of", cost_center(F.col("billing_cycle")).alias("cost_center"))
         .groupBy("as_of", "cost_center")
         .agg(F.count(F.lit(1)).alias("lots"))
     )
