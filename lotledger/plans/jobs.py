@@ -540,6 +540,11 @@ def billed_lots_without_valid_meter(spark: SparkSession, location: str) -> DataF
     return rollups.billed_lots_without_valid_meter(_t(spark, location), READING_YEAR, READING_PERIOD)
 
 
+def unbilled_metered_lots(spark: SparkSession, location: str) -> DataFrame:
+    """Metered lots in force on the as-of date that nobody was billed for in the reading period."""
+    return rollups.unbilled_metered_lots(_t(spark, location), READING_YEAR, READING_PERIOD, AS_OF)
+
+
 def inventory_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
     """Lots whose as-of inventory membership or account changed between two dates."""
     return rollups.inventory_change_between_dates(_t(spark, location), CHANGE_FROM, CHANGE_TO)

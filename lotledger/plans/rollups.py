@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import us_date
-from lotledger.operators.accounts import as_date, lot_account_facts, lot_accounts, pick_as_of
+from lotledger.operators.accounts import (
+    as_date,
+    billed_accounts,
+    billed_lots,
+    lot_account_facts,
+    lot_accounts,
+    pick_as_of,
+)
 from lotledger.operators.meters import connection_devices, latest_valid_meter, lot_meter_facts
 from lotledger.plans.reports import (
     billed_connection_summary,
@@ -69,6 +76,26 @@ def billed_lots_without_valid_meter(tables: Tables, reading_year: int, reading_p
     )
 
 
+def unbilled_metered_lots(
+    tables: Tables, reading_year: int, reading_period: int, as_of: dt.date | str | Column | None = None
+) -> DataFrame:
+    """Lots in force on ``as_of`` with an eligible meter, yet billed to nobody in the period.
+
+    Reconciles the as-of inventory with the billed summary: a lot on this
+    list has a meter and an account in force, but no account recorded on
+    it had a billed reading in the reading year and period, so a read or a
+    bill may have been missed. Only lot numbers of the billed side are
+    shuffled against the inventory.
+    """
+    billed = billed_lots(billed_accounts(tables.ub_meter_hist, reading_year, reading_period), tables.ub_master)
+    return (
+        meter_inventory_as_of(tables, as_of, ordered=False)
+        .where(F.col("meter_install_date").isNotNull())
+        .join(billed.select("lot_no"), "lot_no", "left_anti")
+        .select("lot_no", "service_address", "latest_account", "cost_center", "meter_serial_number")
+    )
+
+
 def inventory_change_between_dates(
     tables: Tables, first: dt.date | str | Column, second: dt.date | str | Column
 ) -> DataFrame:
