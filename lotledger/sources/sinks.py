@@ -81,9 +81,11 @@ def store_readings_partitioned(readings: DataFrame, root: str) -> str:
     partition. Returns the folder of the new version.
     """
     checked = conform(readings, "ub_meter_hist")
-    # Cluster each partition's rows into few files instead of one file per
-    # task per partition.
-    laid_out = checked.repartition(*READING_PARTITION_COLUMNS)
+    # Range-partition on the period, then the account and posting time: each
+    # period's rows land in a few neighbouring tasks (so each period folder
+    # gets few files), while a large period or a hot account is still split
+    # over many tasks instead of going to one.
+    laid_out = checked.repartitionByRange(*READING_PARTITION_COLUMNS, "cust_no", "cust_sequence", "posted_at")
     return publish.publish(laid_out, root, label="readings", partition_by=READING_PARTITION_COLUMNS)
 
 
