@@ -14,13 +14,14 @@ from lotledger.sources.tables import conform
 
 # CSV settings that keep text exactly as stored: outer spaces are not
 # trimmed, and an empty string stays distinguishable from a null.
+# CSV as most readers expect it (RFC 4180): a header line, quotes doubled
+# inside quoted fields, outer spaces kept. An empty string is written as
+# "" and a null as an empty field, so the two stay apart in the file.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "true",
-    "emptyValue": '""',
-    "nullValue": "",
+    "escape": '"',
     "encoding": "UTF-8",
 }
 
