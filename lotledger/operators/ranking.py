@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.sources.workspace import shared_root
+
 # A side of a join may be broadcast when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -76,15 +78,23 @@ def number_within_groups(
     their partition, and shifted by the count of the group's rows in
     earlier partitions. Only the per-partition counts (at most one row per
     group and partition) go through a window.
+
+    The positioned rows are checkpointed once (to the session's shared
+    checkpoint folder) before they are used twice, for the per-partition
+    counts and for the rows those counts shift: two separate range
+    repartitions would each sample the data for their bounds and could
+    cut it differently, and the offsets would then not fit the rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(c).asc() for c in group_cols] + list(order)
+    shared_root(spark)
     ranged = (
         df.repartitionByRange(n, *sort_key)
         .sortWithinPartitions(*sort_key)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+        .checkpoint()
     )
     starts = ranged.groupBy("_part", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
