@@ -66,3 +66,21 @@ def test_csv_copy_keeps_blanks_empty_and_null_apart(spark, tmp_path):
     assert sorted(map(tuple, sinks.read_report(spark, root).collect()), key=repr) == sorted(rows, key=repr)
     sinks.write_report(df, root)
     assert sinks.read_report(spark, root).count() == len(rows)
+
+
+def test_partitioned_readings_round_trip_with_few_files_per_period(spark, data_dir, tmp_path):
+    from lotledger.sources.tables import load_tables
+
+    hist = load_tables(spark, os.path.join(data_dir, "sf0.01")).ub_meter_hist
+    root = str(tmp_path / "readings")
+    folder = sinks.store_readings_partitioned(hist, root)
+    stored = sinks.read_partitioned_readings(spark, root)
+    assert stored.exceptAll(hist).count() == 0 and hist.exceptAll(stored).count() == 0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for year_dir in os.listdir(folder):
+        if not year_dir.startswith("reading_year="):
+            continue
+        for period_dir in os.listdir(os.path.join(folder, year_dir)):
+            files = [f for f in os.listdir(os.path.join(folder, year_dir, period_dir)) if f.endswith(".parquet")]
+            # A period's rows sit in neighbouring range partitions, not scattered over all of them.
+            assert 1 <= len(files) <= max(2, partitions // 4), (year_dir, period_dir, len(files))
