@@ -8,8 +8,9 @@ session without that setting gets a private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +42,15 @@ def shared_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, job: str) -> str:
     """The folder a job publishes to: ``<shared root>/lotledger/<job>``."""
     return f"{shared_root(spark)}/lotledger/{job}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table of its own under the shared root and read back.
+
+    Like ``checkpoint()`` it cuts the lineage and survives lost executors. It
+    also leaves behind what the optimizer has inferred about the columns, which
+    in a loop over joins grows from step to step.
+    """
+    path = f"{shared_root(df.sparkSession)}/lotledger/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
