@@ -2,14 +2,16 @@
 
 A document's set holds the hashes of its distinct word shingles. The k
 smallest hashes of a set are its sketch, so one hash function serves all
-documents. The steps:
+documents; a small set is kept whole. The steps:
 
 1. Documents with equal sets are folded into one representative.
-2. Inverted lists of retained sketch values propose pairs. Two sets over the
-   threshold share at least ``needed`` retained values (but for one pair in
-   some hundred million), so a document enters the lists of only its
-   ``size - needed + 1`` rarest values. A passage that very many documents
-   share is frequent, and so opens no list for documents with text of their own.
+2. Inverted lists of retained values propose pairs. Two small sets over the
+   threshold share at least that part of their values, two sketches at least
+   ``needed`` of them (but for one pair in some hundred million). A document
+   therefore enters the lists of only as many of its rarest values as it can
+   have of its own, and one more. A passage that very many documents share is
+   frequent, and so opens no list for documents with enough text of their own.
+   Sets of about the size that is still kept whole are looked up both ways.
 3. The sketch of a pair's union estimates its similarity and filters.
 4. The full sets, compared exactly, decide.
 
@@ -48,7 +50,9 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    #: Hashes kept of each set, and those that two sketches over the threshold share.
+    #: The largest set that is kept whole.
+    whole: int = 256
+    #: Hashes kept of larger sets, and those that two sketches over the threshold share.
     sketch: int = 128
     needed: int = 72
 
@@ -80,7 +84,7 @@ def shingles(text: Column, words: int) -> Column:
 
 
 def sketches(text: Column, how: Similarity) -> Column:
-    """Per text: the size of its set, a 128-bit digest of the set, and its smallest hashes."""
+    """Per text: the size of its set, a 128-bit digest of the set, and its hashes or the smallest of them."""
 
     @F.arrow_udf("struct<n_shingles:bigint,digest:binary,sketch:array<bigint>>")
     def sketched(texts: pa.Array) -> pa.Array:
@@ -89,7 +93,7 @@ def sketches(text: Column, how: Similarity) -> Column:
             found = shingle_hashes(t.as_buffer().to_pybytes() if t.is_valid else b"", how.words)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            kept.append(found[: how.sketch])
+            kept.append(found if len(found) <= how.whole else found[: how.sketch])
         ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *kept])))
         return pa.StructArray.from_arrays(
@@ -100,44 +104,51 @@ def sketches(text: Column, how: Similarity) -> Column:
 
 
 def _index(sets: DataFrame, how: Similarity) -> DataFrame:
-    """Rows (value, id) of the inverted lists, each list with two documents or more."""
-    retained = sets.select("id", F.explode("sketch").alias("value"))
+    """The inverted lists, each with two documents or more; ``left`` counts a document's values from this one on."""
+    size = F.col("n_shingles")
+    small = F.struct(F.lit(True).alias("small"), "sketch", F.ceil(size * how.percent / 100).alias("needed"))
+    # Inverted bits keep the lists of sketches apart from those of whole sets.
+    smallest = F.transform(F.slice("sketch", 1, how.sketch), F.bitwise_not)
+    large = F.struct(F.lit(False).alias("small"), smallest.alias("sketch"), F.lit(how.needed).cast("bigint").alias("needed"))
+    ways = F.array(F.when(size <= how.whole, small), F.when(size * 100 > how.whole * how.percent, large))
+    looked_up = sets.select("id", "n_shingles", F.inline(F.array_compact(ways)))
+    retained = looked_up.select("id", "small", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
-    size = F.size("sketch")
-    # A sketch well short of full is the whole set, and so is that of any set near it.
-    whole = size * 100 <= how.sketch * how.percent
-    needed = F.when(whole, F.ceil(size * how.percent / F.lit(100))).otherwise(how.needed)
-    held = retained.join(shared, "value").groupBy("id").agg(
+    held = retained.join(shared, "value").groupBy("id", "small").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("held")
     )
     # Values of one document only are the rarest and take the first places.
+    places = F.size("held") - F.col("needed") + 1
     return (
-        held.join(sets.select("id", "n_shingles", (size - needed + 1).alias("places"), size.alias("size")), "id")
-        .withColumn("places", (F.col("places") - (F.col("size") - F.size("held"))).cast("int"))
+        held.join(looked_up.select("id", "small", "n_shingles", "needed"), ["id", "small"])
+        .withColumn("places", places.cast("int"))
         .where("places > 0")
-        .select("id", "n_shingles", F.explode(F.slice("held", F.lit(1), F.col("places"))).alias("entry"))
-        .select("id", "n_shingles", "entry.value", "entry.holders")
+        .select("id", "n_shingles", "small", F.size("held").alias("n"), F.posexplode(F.slice("held", F.lit(1), F.col("places"))))
+        .select("id", "n_shingles", "small", "col.value", "col.holders", (F.col("n") - F.col("pos")).alias("left"))
         .checkpoint()
     )
 
 
-def _estimate(a: Column, b: Column, k: int) -> Column:
-    """Similarity of two sets as seen in the sketch of their union."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, k)
-    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
+def _likely(how: Similarity) -> Column:
+    """Whether two sets are near as seen in the sketch of their union; certain if both are whole."""
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    whole = (F.col("n_shingles_a") <= how.whole) & (F.col("n_shingles_b") <= how.whole)
+    both = F.size(F.array_intersect(a, b))
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, how.sketch)
+    sampled = F.size(F.array_intersect(F.array_intersect(a, b), union)) >= how.needed
+    return F.when(whole, both * 100 >= (F.size(a) + F.size(b) - both) * how.percent).otherwise(sampled)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity) -> DataFrame:
     """The pairs (a, b) that are near, by the sketches first and then by the full sets."""
 
-    def with_sides(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
+    def with_sides(pairs: DataFrame, side: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
-            pairs = pairs.join(side.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+            named = [F.col(c).alias(f"{c}_{end}") for c in columns]
+            pairs = pairs.join(side.select(F.col("id").alias(end), *named), end)
         return pairs
 
-    likely = with_sides(pairs, sets, "sketch").where(
-        _estimate(F.col("sketch_a"), F.col("sketch_b"), how.sketch) >= how.needed / how.sketch
-    )
+    likely = with_sides(pairs, sets, "sketch", "n_shingles").where(_likely(how))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
         with_sides(likely.select("a", "b"), full, "set")
@@ -154,21 +165,25 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity) -> DataFrame:
     """The component of every document that is near another one."""
+    size, other_size = F.col("n_shingles"), F.col("other_size")
+    shared = F.when(F.col("small"), (size + other_size) * how.percent / (100 + how.percent)).otherwise(how.needed)
+    # Two sets over the threshold are alike in size, and their first common value has enough values after it in both.
+    possible = (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * how.percent) & (
+        F.least("left", "other_left") >= shared
+    )
 
-    def alike(size: str, other: str) -> Column:
-        """Whether two sets of such sizes can be over the threshold at all."""
-        return F.least(size, other) * 100 >= F.greatest(size, other) * how.percent
-
-    hubs = index.groupBy("value").agg(F.min(F.struct("id", "n_shingles")).alias("hub"))
-    hubs = hubs.select("value", F.col("hub.id").alias("b"), F.col("hub.n_shingles").alias("size")).checkpoint()
-    pairs = index.join(hubs, "value").where((F.col("id") != F.col("b")) & alike("n_shingles", "size"))
+    hubs = index.groupBy("value").agg(F.min(F.struct("id", "n_shingles", "left")).alias("hub"))
+    hubs = hubs.select(
+        "value", F.col("hub.id").alias("b"), F.col("hub.n_shingles").alias("other_size"), F.col("hub.left").alias("other_left")
+    ).checkpoint()
+    pairs = index.join(hubs, "value").where((F.col("id") != F.col("b")) & possible)
     pairs = pairs.select(F.col("id").alias("a"), "b").distinct()
     links = _confirmed(pairs, sets, full, how).checkpoint()
     labels = _components(links)
     for chosen in (F.pmod(F.xxhash64("b"), F.ceil(F.sqrt("holders"))) == 0, F.lit(True)):
         placed = (
             index.join(labels, "id", "left")
-            .select("value", "id", "n_shingles", "holders", F.coalesce("component", "id").alias("component"))
+            .withColumn("component", F.coalesce("component", "id"))
             .checkpoint()
         )
         open_lists = (
@@ -182,12 +197,17 @@ def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity)
             break
         placed = placed.join(open_lists, "value")
         others = placed.select(
-            "value", "holders", F.col("id").alias("b"), F.col("n_shingles").alias("size"), F.col("component").alias("other")
+            "value",
+            "holders",
+            F.col("id").alias("b"),
+            F.col("n_shingles").alias("other_size"),
+            F.col("left").alias("other_left"),
+            F.col("component").alias("other"),
         )
         pairs = (
             placed.drop("holders")
             .join(others.where(chosen), "value")
-            .where((F.col("component") != F.col("other")) & alike("n_shingles", "size"))
+            .where((F.col("component") != F.col("other")) & possible)
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
             .distinct()
         )
