@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 from lotledger.operators.graph import connected_components
 from lotledger.sources.workspace import shared_root
 
+#: Most ids, of eight bytes each, that are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
@@ -106,21 +108,22 @@ def sketches(text: Column, how: Similarity) -> Column:
 def _index(sets: DataFrame, how: Similarity) -> DataFrame:
     """The inverted lists, each with two documents or more; ``left`` counts a document's values from this one on."""
     size = F.col("n_shingles")
-    small = F.struct(F.lit(True).alias("small"), "sketch", F.ceil(size * how.percent / 100).alias("needed"))
+    small = F.struct(F.lit(True).alias("small"), "sketch")
     # Inverted bits keep the lists of sketches apart from those of whole sets.
     smallest = F.transform(F.slice("sketch", 1, how.sketch), F.bitwise_not)
-    large = F.struct(F.lit(False).alias("small"), smallest.alias("sketch"), F.lit(how.needed).cast("bigint").alias("needed"))
+    large = F.struct(F.lit(False).alias("small"), smallest.alias("sketch"))
     ways = F.array(F.when(size <= how.whole, small), F.when(size * 100 > how.whole * how.percent, large))
-    looked_up = sets.select("id", "n_shingles", F.inline(F.array_compact(ways)))
+    looked_up = sets.select("id", F.inline(F.array_compact(ways)))
     retained = looked_up.select("id", "small", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
     held = retained.join(shared, "value").groupBy("id", "small").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("held")
     )
     # Values of one document only are the rarest and take the first places.
-    places = F.size("held") - F.col("needed") + 1
+    needed = F.when(F.col("small"), F.ceil(size * how.percent / 100)).otherwise(how.needed)
+    places = F.size("held") - needed + 1
     return (
-        held.join(looked_up.select("id", "small", "n_shingles", "needed"), ["id", "small"])
+        held.join(sets.select("id", "n_shingles"), "id")
         .withColumn("places", places.cast("int"))
         .where("places > 0")
         .select("id", "n_shingles", "small", F.size("held").alias("n"), F.posexplode(F.slice("held", F.lit(1), F.col("places"))))
@@ -228,24 +231,30 @@ def near_duplicate_groups(
     how = how or Similarity()
     shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketched = texts.select("id", sketches(F.col("text"), how).alias("s")).select("id", "s.*").checkpoint()
+    described = texts.select("id", sketches(F.col("text"), how).alias("s")).select("id", "s.*")
     # One document stands for all with an equal set; empty sets stand alone.
     sets = (
-        sketched.where("n_shingles > 0 and id is not null")
+        described.where("n_shingles > 0 and id is not null")
         .groupBy("digest", "n_shingles")
         .agg(F.min(F.struct("id", "sketch")).alias("first"))
         .select("digest", "n_shingles", "first.*")
         .checkpoint()
     )
     index = _index(sets, how)
+    listed = index.select("id").distinct().checkpoint()
+    if listed.count() <= MOST_BROADCAST:
+        listed = F.broadcast(listed)
     full = (
-        texts.join(index.select("id").distinct(), "id", "left_semi")
+        texts.join(listed, "id", "left_semi")
         .dropDuplicates(["id"])
         .select("id", shingles(F.col("text"), how.words).alias("set"))
         .checkpoint()
     )
-    labels = _linked(index, sets, full, how)
-    classes = sets.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("class")).checkpoint()
-    return sketched.join(classes, "digest", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("class", "id").alias("component_id")
+    labels = _linked(index, sets.join(listed, "id", "left_semi").checkpoint(), full, how)
+    classes = sets.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("class"))
+    # The texts are described a second time here; keeping every document's sketch would take more than that saves.
+    return (
+        described.select("id", "n_shingles", "digest")
+        .join(classes.checkpoint(), "digest", "left")
+        .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("class", "id").alias("component_id"))
     )
