@@ -233,7 +233,7 @@ def account_tenancy_order(accounts: DataFrame) -> DataFrame:
         [F.col("connect_date").asc_nulls_last(), F.col("ub_master_id").asc()],
         name="tenancy_no",
     )
-    sizes = on_lots.groupBy("lot_no").agg(F.count(F.lit(1)).alias("tenancies"))
+    sizes = on_lots.groupBy("lot_no").agg(F.count(F.lit(1)).alias("tenancies")).checkpoint()
     return numbered.join(sizes, "lot_no").select(
         "ub_master_id",
         "lot_no",

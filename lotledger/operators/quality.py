@@ -36,7 +36,8 @@ READING_COLUMNS = (
 
 
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    """The keys of a table that holds each once, marked; a plain side that Spark can split in a join."""
+    return df.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
 
 
 def unmatched_readings(hist: DataFrame, master: DataFrame) -> DataFrame:

@@ -296,8 +296,11 @@ def report_step(tables: Tables, report: str, step: str, **params) -> DataFrame:
         ),
         ("as_of", "meters"): lambda: lot_meter_facts(con_devices, best=True),
     }
-    try:
-        return steps[(report, step)]()
-    except KeyError:
+    if (report, step) not in steps:
         known = ", ".join(f"{r}/{s}" for r, s in steps)
-        raise ValueError(f"unknown report step {report}/{step}; known: {known}") from None
+        raise ValueError(f"unknown report step {report}/{step}; known: {known}")
+    if report == "billed" and step in ("billed_accounts", "billed_lots"):
+        missing = [name for name in ("reading_year", "reading_period") if name not in params]
+        if missing:
+            raise ValueError(f"report step {report}/{step} needs {' and '.join(missing)}")
+    return steps[report, step]()

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import us_date
 from lotledger.operators.accounts import (
     as_date,
     billed_accounts,
@@ -20,7 +19,7 @@ from lotledger.operators.accounts import (
     lot_accounts,
     pick_as_of,
 )
-from lotledger.operators.meters import connection_devices, latest_valid_meter, lot_meter_facts
+from lotledger.operators.meters import connection_devices, latest_valid_meter
 from lotledger.plans.reports import (
     billed_connection_summary,
     inventory_addresses,
@@ -121,15 +120,3 @@ def inventory_change_between_dates(
         joined.select("lot_no", change.alias("change"), a1.alias("account_d1"), a2.alias("account_d2"))
         .where(F.col("change").isNotNull())
     )
-
-
-def lot_meter_summary(tables: Tables) -> DataFrame:
-    """Per lot: best and latest valid meter install dates, side by side."""
-    facts = lot_meter_facts(
-        connection_devices(tables.ub_meter_con, tables.ub_device), best=True, latest_valid=True
-    )
-    return facts.select(
-        "lot_no",
-        us_date(F.col("best_meter.install_date")).alias("best_meter_install_date"),
-        us_date(F.col("latest_valid_meter.install_date")).alias("latest_valid_meter_install_date"),
-    )

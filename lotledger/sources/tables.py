@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, NumericType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from lotledger.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -72,24 +72,12 @@ class Tables:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
-def _compatible(stored: DataType, declared: DataType, column: str) -> bool:
-    if stored == declared:
-        return True
-    # Identifiers may be stored as 32-bit integers; widening loses nothing.
-    if isinstance(declared, LongType) and isinstance(stored, IntegerType):
-        return True
-    # A street number may be stored as a number; it is always used as text.
-    if column == "street_number" and isinstance(declared, StringType):
-        return isinstance(stored, NumericType)
-    return False
-
-
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of table ``name``.
 
     Raises :class:`SchemaMismatch` naming every missing column and every
-    column stored with an incompatible type. Returns exactly the declared
-    columns, in declared order, cast to the declared types.
+    column stored with another type. Returns exactly the declared columns, in
+    declared order.
     """
     declared: StructType = SCHEMAS[name]
     stored = {f.name.lower(): f for f in df.schema.fields}
@@ -98,7 +86,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         found = stored.get(field.name.lower())
         if found is None:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(found.dataType, field.dataType, field.name):
+        elif found.dataType != field.dataType:
             problems.append(
                 f"column {field.name} is {found.dataType.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
@@ -106,7 +94,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
     return df.select(
-        [F.col(stored[f.name.lower()].name).cast(f.dataType).alias(f.name) for f in declared.fields]
+        [F.col(stored[f.name.lower()].name).alias(f.name) for f in declared.fields]
     )
 
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from lotledger import oracles
+from lotledger.operators import graph
 from lotledger.plans import jobs
 
 TABLE_SETS = ("sf0.001", "sf0.01", "odd")
@@ -117,3 +118,10 @@ def test_address_entity_clusters_match_union_find(spark, tables):
     want = _components(nodes, edges)
     got = {r.lot_no: (r.cluster_id, r.cluster_size) for r in jobs.address_entity_clusters(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("length", [80, 2000])
+def test_a_long_chain_is_one_cluster(spark, length):
+    chain = spark.range(length - 1).selectExpr("id as src", "id + 1 as dst")
+    rows = graph.connected_components(spark.range(length), chain).groupBy("component").count().collect()
+    assert [tuple(r) for r in rows] == [(0, length)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.sources import jdbc, sinks
 from lotledger.sources.schemas import SCHEMAS
+from lotledger.plans import reports
 from lotledger.sources.tables import SchemaMismatch, Tables, conform, load_tables
 
 
@@ -22,11 +23,14 @@ def test_jdbc_options_split_large_tables_only():
     assert "partitionColumn" not in plain and plain["fetchsize"] == "10000"
 
 
-def test_conform_widens_ids_and_rejects_missing_or_changed_columns(spark):
+def test_conform_rejects_missing_columns_and_every_other_type(spark):
     lot = spark.createDataFrame([(1, "RES", "10", None, "OAK ST", None, "BAYTON", "CA", "09001")],
-                                "lot_no int, misc_2 string, street_number string, street_directional string, "
+                                "lot_no bigint, misc_2 string, street_number string, street_directional string, "
                                 "street_name string, addr_2 string, city string, state string, zip string")
-    assert conform(lot, "lot").schema["lot_no"].dataType.simpleString() == "bigint"
+    assert conform(lot, "lot").columns == lot.columns
+    for column, kind in (("lot_no", "int"), ("street_number", "double")):
+        with pytest.raises(SchemaMismatch, match=f"column {column} is {kind}"):
+            conform(lot.withColumn(column, F.col(column).cast(kind)), "lot")
     with pytest.raises(SchemaMismatch, match="missing column zip"):
         conform(lot.drop("zip"), "lot")
     with pytest.raises(SchemaMismatch, match="column city is int"):
@@ -84,3 +88,11 @@ def test_partitioned_readings_round_trip_with_few_files_per_period(spark, data_d
             files = [f for f in os.listdir(os.path.join(folder, year_dir, period_dir)) if f.endswith(".parquet")]
             # A period's rows sit in neighbouring range partitions, not scattered over all of them.
             assert 1 <= len(files) <= max(2, partitions // 4), (year_dir, period_dir, len(files))
+
+
+def test_report_step_says_what_is_wrong(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    with pytest.raises(ValueError, match="needs reading_year and reading_period"):
+        reports.report_step(tables, "billed", "billed_accounts")
+    with pytest.raises(ValueError, match="unknown report step billed/nothing"):
+        reports.report_step(tables, "billed", "nothing")
