@@ -180,15 +180,17 @@ def token_ids(text: Column, vocabulary_json: str) -> Column:
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-    return encode(text)
+    # Spark would run a deterministic function again for each use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded_text(ids: Column, vocabulary_json: str) -> Column:
-    """The text that an ``array<int>`` column of token ids decodes to; null ids give empty text."""
+    """The text that an ``array<int>`` column of token ids decodes to; null ids are skipped, a null array gives empty text."""
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
         bpe = tokenizer(vocabulary_json)
-        return pa.array((bpe.decode(a.as_py() or ()) for a in arrays), pa.string())
+        ids = (a.values.drop_null().to_numpy().tolist() if a.is_valid else () for a in arrays)
+        return pa.array(map(bpe.decode, ids), pa.string())
 
     return decode(ids)
