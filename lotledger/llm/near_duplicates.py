@@ -34,7 +34,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.graph import connected_components
@@ -42,6 +42,8 @@ from lotledger.sources.workspace import shared_root
 
 #: Most ids, of eight bytes each, that are sent to every task; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
+#: How many of a document's lists before the current one are compared to see whether a pair came up already.
+EARLIER_LISTS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
@@ -198,7 +200,9 @@ def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity)
         )
         if open_lists.isEmpty():
             break
-        placed = placed.join(open_lists, "value")
+        # A pair belongs to the first list that holds both; where the lists before agree, it came up there.
+        before = Window.partitionBy("id", "small").orderBy(F.desc("left")).rowsBetween(-EARLIER_LISTS, -1)
+        placed = placed.join(open_lists, "value").withColumn("earlier", F.collect_list("value").over(before))
         others = placed.select(
             "value",
             "holders",
@@ -206,11 +210,12 @@ def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity)
             F.col("n_shingles").alias("other_size"),
             F.col("left").alias("other_left"),
             F.col("component").alias("other"),
+            F.col("earlier").alias("other_earlier"),
         )
         pairs = (
             placed.drop("holders")
             .join(others.where(chosen), "value")
-            .where((F.col("component") != F.col("other")) & possible)
+            .where((F.col("component") != F.col("other")) & possible & ~F.arrays_overlap("earlier", "other_earlier"))
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
             .distinct()
         )
