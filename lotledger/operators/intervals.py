@@ -52,18 +52,17 @@ def overlapping_tenancies(master: DataFrame) -> DataFrame:
     per_day = events.groupBy("lot_no", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     upto = Window.partitionBy("lot_no").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("lot_no").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    whole_lot = Window.partitionBy("lot_no")
     running = per_day.select(
         "lot_no",
         "day",
+        F.sum("starts").over(whole_lot).alias("lot_tenancies"),
+        (F.sum("starts").over(whole_lot) - F.sum("ends").over(whole_lot)).alias("open_tenancies"),
+        F.max(F.when(F.col("ends") > 0, F.col("day"))).over(whole_lot).alias("last_end_day"),
         F.sum("starts").over(upto).alias("starts_upto"),
         (F.sum("ends").over(upto) - F.col("ends")).alias("ends_before"),
         F.max(F.when(F.col("ends") > 0, F.col("day"))).over(before).alias("prev_end_day"),
     )
-    per_lot = t.groupBy("lot_no").agg(
-        F.count(F.lit(1)).alias("lot_tenancies"),
-        F.sum(F.when(F.col("e").isNull(), 1).otherwise(0)).alias("open_tenancies"),
-        F.max("e").alias("last_end_day"),
-    )
     at_end = running.select(
         "lot_no",
         F.col("day").alias("e"),
@@ -71,12 +70,16 @@ def overlapping_tenancies(master: DataFrame) -> DataFrame:
         F.col("ends_before").alias("ends_before_end"),
         F.col("prev_end_day"),
     )
-    at_start = running.select("lot_no", F.col("day").alias("s"), F.col("ends_before").alias("ends_before_start"))
-    joined = (
-        t.join(per_lot, "lot_no")
-        .join(at_start, ["lot_no", "s"], "left")
-        .join(at_end, ["lot_no", "e"], "left")
+    at_start = running.select(
+        "lot_no",
+        F.col("day").alias("s"),
+        F.col("ends_before").alias("ends_before_start"),
+        "lot_tenancies",
+        "open_tenancies",
+        "last_end_day",
     )
+    # Joined on lot and day, never on the lot alone, so that a lot with very many accounts is spread.
+    joined = t.join(at_start, ["lot_no", "s"]).join(at_end, ["lot_no", "e"], "left")
     open_ended = F.col("e").isNull()
     starts_by_end = F.when(open_ended, F.col("lot_tenancies")).otherwise(F.col("starts_by_end"))
     overlaps = starts_by_end - F.coalesce(F.col("ends_before_start"), F.lit(0)) - 1

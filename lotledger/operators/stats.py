@@ -54,21 +54,23 @@ def billed_lots_by_period(hist: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def period_counts_from_accounts(per_account: DataFrame, master: DataFrame) -> DataFrame:
-    """Per period: billed rows, billed accounts and billed lots, from per-account totals."""
-    by_period = per_account.groupBy(*PERIOD).agg(
-        F.sum("billed_rows").cast("long").alias("billed_rows"),
-        F.count(F.lit(1)).alias("billed_accounts"),
-    )
-    lots = (
-        per_account.select(*PERIOD, *ACCOUNT_KEY)
-        .join(account_lots(master), list(ACCOUNT_KEY), "inner")
-        .select(*PERIOD, "lot_no")
-        .distinct()
-        .groupBy(*PERIOD)
-        .agg(F.count(F.lit(1)).alias("billed_lots"))
+    """Per period: billed rows, billed accounts and billed lots, from per-account totals.
+
+    Every account has one place without a lot, which carries its totals, and
+    one for each of its lots, so the totals are read only once.
+    """
+    no_lot = F.lit(None).cast("bigint")
+    places = master.select(*ACCOUNT_KEY, F.explode(F.array("lot_no", no_lot)).alias("lot_no")).distinct()
+    per_lot = (
+        per_account.join(places, list(ACCOUNT_KEY), "left")
+        .groupBy(*PERIOD, "lot_no")
+        .agg(F.sum("billed_rows").alias("rows"), F.count(F.lit(1)).alias("accounts"))
     )
-    return by_period.join(lots, list(PERIOD), "left").select(
-        *PERIOD, "billed_rows", "billed_accounts", F.coalesce("billed_lots", F.lit(0)).cast("long").alias("billed_lots")
+    totals = F.col("lot_no").isNull()
+    return per_lot.groupBy(*PERIOD).agg(
+        F.sum(F.when(totals, F.col("rows"))).cast("long").alias("billed_rows"),
+        F.sum(F.when(totals, F.col("accounts"))).cast("long").alias("billed_accounts"),
+        F.count("lot_no").alias("billed_lots"),
     )
 
 

@@ -434,16 +434,33 @@ def address_entity_clusters(spark: SparkSession, location: str) -> DataFrame:
 # Reports
 
 
+def _delivered(spark: SparkSession, name: str, report: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Deliver a report under its business headings; return the delivered rows, in order, by column name."""
+    labels = reports.display_labels(columns)
+    delivery = sinks.write_report(sinks.label_columns(report, labels), job_root(spark, name))
+    names = {label: column for column, label in labels.items()}
+    return sinks.label_columns(sinks.read_in_order(spark, delivery.parquet_path), names)
+
+
+def _checked(spark: SparkSession, location: str) -> Tables:
+    """The six tables, each one's schema checked now, whether the report uses it or not."""
+    t = _t(spark, location)
+    t.as_dict()
+    return t
+
+
 def billed_connection_summary(spark: SparkSession, location: str) -> DataFrame:
     """Billed summary for the reading period: one row per billed account and lot."""
-    return reports.billed_connection_summary(_t(spark, location), READING_YEAR, READING_PERIOD)
+    report = reports.billed_connection_summary(_checked(spark, location), READING_YEAR, READING_PERIOD)
+    return _delivered(spark, "billed_connection_summary", report, reports.BILLED_SUMMARY_COLUMNS)
 
 
 def billed_connection_summary_per_lot(spark: SparkSession, location: str) -> DataFrame:
     """Billed summary with one row per billed lot."""
-    return reports.billed_connection_summary(
-        _t(spark, location), READING_YEAR, READING_PERIOD, one_row_per_lot=True
+    report = reports.billed_connection_summary(
+        _checked(spark, location), READING_YEAR, READING_PERIOD, one_row_per_lot=True
     )
+    return _delivered(spark, "billed_connection_summary_per_lot", report, reports.BILLED_SUMMARY_COLUMNS)
 
 
 def billed_connection_summary_for_address(
@@ -455,7 +472,8 @@ def billed_connection_summary_for_address(
 
 def meter_inventory(spark: SparkSession, location: str) -> DataFrame:
     """Meter inventory of every lot with an eligible meter."""
-    return reports.meter_inventory(_t(spark, location))
+    report = reports.meter_inventory(_checked(spark, location))
+    return _delivered(spark, "meter_inventory", report, reports.INVENTORY_COLUMNS)
 
 
 def meter_inventory_for_address(
@@ -467,7 +485,8 @@ def meter_inventory_for_address(
 
 def meter_inventory_as_of(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Inventory of lots with an account in force on the date."""
-    return reports.meter_inventory_as_of(_t(spark, location), as_of)
+    report = reports.meter_inventory_as_of(_checked(spark, location), as_of)
+    return _delivered(spark, "meter_inventory_as_of", report, reports.INVENTORY_COLUMNS)
 
 
 def meter_inventory_as_of_for_address(

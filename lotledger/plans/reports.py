@@ -141,6 +141,34 @@ def _with_meter_model(df: DataFrame, meter_struct: str, tables: Tables) -> DataF
     )
 
 
+def _at_address(tables: Tables, service_address: str | None) -> Tables:
+    """The tables with only the accounts and connections of the lots at a typed address, if one is given."""
+    if not (service_address or "").strip():
+        return tables
+    lots = filter_address(lot_addresses(tables.lot), service_address).select("lot_no")
+    return Tables(
+        reader=tables.table,
+        ub_master=tables.ub_master.join(lots, "lot_no", "left_semi"),
+        ub_meter_con=tables.ub_meter_con.join(lots, "lot_no", "left_semi"),
+    )
+
+
+#: Most copies of a row that one array stands for while rows are repeated.
+COPIES_AT_ONCE = 10_000
+
+
+def _repeated(report: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as column ``copies`` says, in place; the column goes."""
+    names = [c for c in report.columns if c != copies]
+    blocks = F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / COPIES_AT_ONCE).cast("int"))
+    in_block = F.least(F.lit(COPIES_AT_ONCE), F.col(copies) - F.col("_block") * COPIES_AT_ONCE).cast("int")
+    return (
+        report.select("*", F.explode(blocks).alias("_block"))
+        .select(*names, F.explode(F.array_repeat(F.lit(True), in_block)).alias("_copy"))
+        .select(*names)
+    )
+
+
 def order_by_lot(report: DataFrame) -> DataFrame:
     """Ascending by lot, address, city, state and zip."""
     return report.orderBy("lot_no", "service_address", "city", "state", "zip_code")
@@ -174,12 +202,12 @@ def billed_connection_summary(
     exists, so a lot with k billed accounts appears k times, in identical
     rows; ``one_row_per_lot=True`` gives each lot once. The account shown
     is the lot's newest ACTIVE account, which need not be the billed one;
-    the meter is the valid active connection with the highest id.
+    the meter is the valid active connection with the highest id. Each lot
+    is joined and sorted once; its row is repeated only then.
     """
+    tables = _at_address(tables, service_address)
     billed = billed_accounts(tables.ub_meter_hist, reading_year, reading_period)
-    population = billed_lots(billed, tables.ub_master).select("lot_no")
-    if one_row_per_lot:
-        population = population.distinct()
+    population = billed_lots(billed, tables.ub_master).groupBy("lot_no").agg(F.count(F.lit(1)).alias("copies"))
     addresses = filter_address(lot_addresses(tables.lot), service_address)
     accounts = lot_account_facts(lot_accounts(tables.ub_master), {"shown": pick_latest_active()})
     meters = lot_meter_facts(
@@ -199,8 +227,11 @@ def billed_connection_summary(
         us_date("first_connection_date").alias("first_connection_date"),
         *_account_columns("shown", "latest_active_account"),
         *_meter_columns(),
+        "copies",
     )
-    return order_by_lot(report) if ordered else report
+    if ordered:
+        report = order_by_lot(report)
+    return report.drop("copies") if one_row_per_lot else _repeated(report, "copies")
 
 
 def _inventory_select(joined: DataFrame, tables: Tables) -> DataFrame:
@@ -231,6 +262,7 @@ def meter_inventory(
     The account shown is the lot's newest ACTIVE account, or else its
     newest account of any status; its billing cycle gives the cost center.
     """
+    tables = _at_address(tables, service_address)
     accounts = lot_account_facts(lot_accounts(tables.ub_master), {"shown": pick_preferred()})
     meters = lot_meter_facts(connection_devices(tables.ub_meter_con, tables.ub_device), best=True)
     joined = (
@@ -255,6 +287,7 @@ def meter_inventory_as_of(
     its status. Meters and the first connection date ignore the date: a
     past date does not rewind the meter history.
     """
+    tables = _at_address(tables, service_address)
     accounts = lot_account_facts(lot_accounts(tables.ub_master), {"shown": pick_as_of(as_date(as_of))})
     meters = lot_meter_facts(connection_devices(tables.ub_meter_con, tables.ub_device), best=True)
     joined = (

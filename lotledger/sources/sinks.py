@@ -12,8 +12,6 @@ from lotledger.sources import publish
 from lotledger.sources.schemas import SCHEMAS
 from lotledger.sources.tables import conform
 
-# CSV settings that keep text exactly as stored: outer spaces are not
-# trimmed, and an empty string stays distinguishable from a null.
 # CSV as most readers expect it (RFC 4180): a header line, quotes doubled
 # inside quoted fields, outer spaces kept. An empty string is written as
 # "" and a null as an empty field, so the two stay apart in the file.
@@ -60,7 +58,9 @@ def write_report(
     parquet_path = publish.publish(df, root, label="report")
     csv_path = None
     if csv_copy:
-        shown = label_columns(df, csv_labels) if csv_labels else df
+        # Taken from the Parquet copy: the report runs once, and both copies hold the same rows.
+        written = read_in_order(df.sparkSession, parquet_path)
+        shown = label_columns(written, csv_labels) if csv_labels else written
         csv_path = publish.publish(shown, root, label="report_csv", fmt="csv", options=CSV_OPTIONS)
     return Delivery(parquet_path, csv_path)
 
@@ -70,6 +70,15 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_latest(spark, root, label="report")
 
 
+def read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Parquet folder in the order in which they were written.
+
+    Part files are named in the order of the partitions, so a sorted report
+    comes back sorted, however many equal rows it holds.
+    """
+    return spark.read.parquet(path).orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 READING_PARTITION_COLUMNS = ("reading_year", "reading_period")
 
 

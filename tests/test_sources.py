@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lotledger.sources import jdbc, sinks
 from lotledger.sources.schemas import SCHEMAS
-from lotledger.plans import reports
+from lotledger.plans import jobs, reports
 from lotledger.sources.tables import SchemaMismatch, Tables, conform, load_tables
+from lotledger.sources.workspace import job_root
 
 
 def test_jdbc_options_split_large_tables_only():
@@ -96,3 +97,24 @@ def test_report_step_says_what_is_wrong(spark, sf0001):
         reports.report_step(tables, "billed", "billed_accounts")
     with pytest.raises(ValueError, match="unknown report step billed/nothing"):
         reports.report_step(tables, "billed", "nothing")
+
+
+def test_reports_deliver_a_labelled_folder_and_return_it_in_order(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    for job, columns, report in (
+        ("meter_inventory", reports.INVENTORY_COLUMNS, reports.meter_inventory(tables)),
+        ("billed_connection_summary", reports.BILLED_SUMMARY_COLUMNS, reports.billed_connection_summary(tables, 2026, 2)),
+    ):
+        returned = getattr(jobs, job)(spark, sf0001)
+        expected = list(map(tuple, report.collect()))
+        assert returned.columns == list(columns)
+        assert list(map(tuple, returned.collect())) == expected
+        delivered = sinks.read_report(spark, job_root(spark, job))
+        assert delivered.columns == list(reports.display_labels(columns).values())
+        assert sorted(map(tuple, delivered.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_repeated_rows_of_a_lot_keep_their_number_and_place(spark, monkeypatch):
+    monkeypatch.setattr(reports, "COPIES_AT_ONCE", 3)
+    rows = spark.createDataFrame([(1, 1), (2, 7), (3, 3), (4, 4)], "lot_no bigint, copies bigint").coalesce(1)
+    assert [r.lot_no for r in reports._repeated(rows, "copies").collect()] == [1] + [2] * 7 + [3] * 3 + [4] * 4
