@@ -16,27 +16,33 @@ from lotledger.llm import jobs, languages, quality
 from lotledger.llm.near_duplicates import near_duplicate_groups
 from lotledger.sources.workspace import job_root
 
-#: Columns that the stages work on and pass on.
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the quality classifier finds good."""
-    score = quality.quality_score(F.col("text"), jobs.quality_model(spark, docs, location))
-    return docs.withColumn("_score", score).where(F.col("_score") >= jobs.GOOD).select(*COLUMNS)
+    return docs.where(quality.quality_score(F.col("text"), jobs.quality_model(spark, docs, location)) >= jobs.GOOD)
 
 
 def documents_with_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents in a known language; texts without letters go. ``lang`` stays as it was delivered."""
     model = languages.fit(docs.where(~jobs.held_out()))
-    found = docs.withColumn("_found", languages.text_languages(F.col("text"), model))
-    return found.where(F.col("_found.lang") != languages.UNDETERMINED).select(*COLUMNS)
+    return docs.where(languages.text_languages(F.col("text"), model)["lang"] != languages.UNDETERMINED)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Of rows that repeat an id one stays. Rows without an id stay once per
+    text, and go where a row with an id has the same text.
+    """
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
+    single = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digest = F.sha2("text", 256)
+    named = docs.where("doc_id is not null").select(digest.alias("digest"))
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    unnamed = unnamed.join(named, F.sha2(unnamed["text"], 256) == named["digest"], "left_anti")
+    return single.unionByName(repeated.select(*docs.columns)).unionByName(unnamed).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
