@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.sources.schemas import TABLE_NAMES
 from lotledger.sources.tables import Tables, conform
 
+#: The largest table; never read over a single connection.
+READING_HISTORY = "ub_meter_hist"
+
 
 @dataclass(frozen=True)
 class RangeSplit:
@@ -60,12 +63,18 @@ def load_tables_jdbc(
 
     ``partitioning`` maps a table name to its :class:`RangeSplit`; tables not
     named there are read over one connection (suitable for the small
-    device and model tables). Every table is checked against its declared
-    schema after reading.
+    device and model tables). The reading history must have a split. A table
+    is opened, and checked against its declared schema, on first use.
     """
     splits = dict(partitioning or {})
-    frames: dict[str, DataFrame] = {}
-    for name in TABLE_NAMES:
+    unknown = sorted(set(splits) - set(TABLE_NAMES))
+    if unknown:
+        raise ValueError(f"unknown tables in partitioning: {', '.join(unknown)}")
+    if READING_HISTORY not in splits:
+        raise ValueError(f"{READING_HISTORY} needs a split: one connection would stream the whole reading history")
+
+    def read(name: str) -> DataFrame:
         options = jdbc_read_options(url, f"{schema}.{name}", splits.get(name), properties=properties)
-        frames[name] = conform(spark.read.format("jdbc").options(**options).load(), name)
-    return Tables(**frames)
+        return conform(spark.read.format("jdbc").options(**options).load(), name)
+
+    return Tables(reader=read)

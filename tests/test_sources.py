@@ -24,6 +24,14 @@ def test_jdbc_options_split_large_tables_only():
     assert "partitionColumn" not in plain and plain["fetchsize"] == "10000"
 
 
+def test_jdbc_refuses_to_read_the_history_over_one_connection(spark):
+    split = jdbc.RangeSplit("cust_no", 1, 1_000_000, 64)
+    with pytest.raises(ValueError, match="ub_meter_hist needs a split"):
+        jdbc.load_tables_jdbc(spark, "jdbc:example://host/db", "billing.dbo", {"ub_master": split})
+    with pytest.raises(ValueError, match="unknown tables in partitioning: readings"):
+        jdbc.load_tables_jdbc(spark, "jdbc:example://host/db", "billing.dbo", {"readings": split})
+
+
 def test_conform_rejects_missing_columns_and_every_other_type(spark):
     lot = spark.createDataFrame([(1, "RES", "10", None, "OAK ST", None, "BAYTON", "CA", "09001")],
                                 "lot_no bigint, misc_2 string, street_number string, street_directional string, "
