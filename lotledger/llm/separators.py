@@ -9,7 +9,9 @@ each block the tokens and the number of documents that lie before it.
 
 Tokens after a file's last separator form a document without an end, which is
 returned with ``ended`` false. A document between two adjacent separators has
-no tokens. Blocks of a null or empty content count as no tokens.
+no tokens. Blocks of a null or empty content count as no tokens. Blocks without
+a file name form a file of their own, a block without a number comes first in
+its file, and blocks that repeat a number follow each other.
 """
 
 from __future__ import annotations
@@ -46,16 +48,17 @@ def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFr
         "block",
         (F.coalesce(F.octet_length("content"), F.lit(0)) / width).cast("bigint").alias("tokens"),
         _separator_places(F.col("content"), separator, width).alias("ends"),
+        F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
-    summary = searched.select("file", "block", "tokens", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    here = Window.partitionBy("file").orderBy("block")
+    summary = searched.select("row", "file", "block", "tokens", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    earlier = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
+    here = Window.partitionBy("file").orderBy("block", "row")
     carried = (
         summary.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
         .withColumn("documents", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .withColumn("open", F.coalesce(F.max(F.col("before") + F.col("last") + 1).over(earlier), F.lit(0)))
-        .withColumn("final", F.lead("block").over(here).isNull())
-        .select("file", "block", "before", "documents", "open", "final")
+        .withColumn("final", F.lead("row").over(here).isNull())
+        .select("row", "before", "documents", "open", "final")
     )
     ends = F.transform("ends", lambda e: e + F.col("before"))
     starts = F.concat(F.array("open"), F.transform(ends, lambda e: e + 1))
@@ -71,4 +74,4 @@ def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFr
             (i < F.size("ends")).alias("ended"),
         ),
     )
-    return searched.join(carried, ["file", "block"]).select("file", F.inline(spans))
+    return searched.join(carried, "row").select("file", F.inline(spans))

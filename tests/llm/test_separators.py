@@ -34,3 +34,22 @@ def test_documents_are_found_across_blocks(spark, size):
     rng.shuffle(rows)
     blocks = spark.createDataFrame([*rows, ("d", 0, None)], "file string, block int, content binary")
     assert sorted(tuple(r) for r in document_tokens(blocks, END).collect()) == sorted(expected)
+
+
+def test_nameless_files_repeated_blocks_other_columns_and_empty_table(spark):
+    def content(*ids: int) -> bytearray:
+        return bytearray(np.array(ids, "<u2").tobytes())
+
+    rows = [
+        (None, 0, content(1, 2), 9),
+        (None, 1, content(3, END), 9),
+        ("a", 0, content(1, END), 9),
+        ("a", 0, content(1, END), 9),
+        ("b", 1, content(4, END), 9),
+        ("b", None, content(5), 9),
+        ("c", 0, content(), 9),
+    ]
+    blocks = spark.createDataFrame(rows, "file string, block int, content binary, tokens int")
+    found = {tuple(r) for r in document_tokens(blocks, END).collect()}
+    assert found == {(None, 0, 0, 3, True), ("a", 0, 0, 1, True), ("a", 1, 2, 1, True), ("b", 0, 0, 2, True)}
+    assert document_tokens(blocks.limit(0), END).count() == 0
