@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, languages, near_duplicates, packing, quality, shards, vectors
+from lotledger.llm import bpe, infill, languages, near_duplicates, packing, quality, secrets, shards, vectors
 
 VOCABULARY = "word_bpe_49k.json"
 #: A document counts as good from this score on.
@@ -105,3 +105,34 @@ def similar_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     table = spark.read.parquet(f"{location}/embeddings.parquet")
     return vectors.nearest_neighbours(table, F.col("vec_id") % 50 == 0, 5)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as one text: ``kind:start:end``, joined by commas."""
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+    return F.array_join(parts, ",")
+
+
+def documents_with_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Per document: how many secrets of each kind its text shows openly, and the places of these and of the encoded ones."""
+    found = _documents(spark, location).select("doc_id", secrets.secrets(F.col("text")).alias("all"))
+    shown = F.filter("all", lambda s: s["depth"] == 0)
+    counts = [
+        F.size(F.filter(shown, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(_listed(shown), 256).alias("base_sha256"), _listed(F.col("all")).alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form, and digests of the output and of the text rebuilt from it."""
+    changed = _documents(spark, location).select("doc_id", infill.infilled(F.col("text"), F.col("doc_id")).alias("f"))
+    changed = changed.select("doc_id", "f.*")
+    return changed.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
