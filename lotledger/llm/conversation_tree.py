@@ -137,10 +137,6 @@ def _ends(blocks: DataFrame) -> DataFrame:
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, digest = None, None
-
-        def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"a": node[0], "b": node[1], "ends_sha256": digest.hexdigest()}])
-
         for batch in batches:
             done = []
             for a, b, ids in zip(*(batch[c].to_pylist() for c in ("a", "b", "ids"))):
@@ -148,12 +144,13 @@ def _ends(blocks: DataFrame) -> DataFrame:
                     digest.update(b",")
                 else:
                     if node:
-                        done.append(row())
+                        done.append((*node, digest.hexdigest()))
                     node, digest = (a, b), hashlib.sha256()
                 digest.update(ids.encode())
-            yield from pa.Table.from_batches(done).combine_chunks().to_batches() if done else ()
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], [*_KEY, "ends_sha256"])
         if node:
-            yield row()
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*node, digest.hexdigest())], [*_KEY, "ends_sha256"])
 
     # The list of a node can hold most conversations, so it is made in pieces and digested as it streams by.
     ended = blocks.groupBy("conv_id").agg(*[F.bit_xor(half).alias(half) for half in _KEY])

@@ -117,9 +117,8 @@ def documents_with_secrets(spark: SparkSession, location: str) -> DataFrame:
     """Per document: how many secrets of each kind its text shows openly, and the places of these and of the encoded ones."""
     found = _documents(spark, location).select("doc_id", secrets.secrets(F.col("text")).alias("all"))
     shown = F.filter("all", lambda s: s["depth"] == 0)
-    counts = [
-        F.size(F.filter(shown, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS
-    ]
+    kinds = F.transform(shown, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(shown), 256).alias("base_sha256"), _listed(F.col("all")).alias("spans"))
 
 
