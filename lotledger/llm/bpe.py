@@ -17,6 +17,7 @@ Null text encodes to no tokens, like empty text.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import unicodedata
@@ -36,6 +37,8 @@ REMEMBERED_LENGTH = 64
 
 #: Characters that Python's split() takes for white space and Unicode does not.
 _CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Marks that often follow a word and are words of their own there.
+_MARKS = ".,;:!?"
 _WHITE_SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -54,6 +57,9 @@ class _Remembered(dict):
         self._encode = encode
 
     def __missing__(self, text: str) -> bytes:
+        word, mark = text[:-1], text[-1]
+        if mark in _MARKS and word.isalpha():
+            return self[word] + self[mark]  # words are worth remembering, not each word with each mark
         ids = self._encode(text)
         if len(text) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_STRINGS:
@@ -78,9 +84,11 @@ class BpeTokenizer:
         self._inner = [vocab[s] for s in symbols]
         self._end_of = {vocab[s]: vocab[s + end] for s in symbols}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self._ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged = [vocab[left + right] for left, right in pairs]
         self.pieces = [""] * (1 + max([*vocab.values(), *self._special.values()]))
+        # A pair is known by one number, and its rank stands above the 32 bits that hold a place in the word.
+        self._width = len(self.pieces)
+        self._ranks = {vocab[left] * self._width + vocab[right]: rank << 32 for rank, (left, right) in enumerate(pairs)}
+        self._merged = {rank << 32: vocab[left + right] for rank, (left, right) in enumerate(pairs)}
         for piece, i in [*vocab.items(), *self._special.items()]:
             self.pieces[i] = piece
         self._known = _Remembered(self._encode_chunk)
@@ -104,8 +112,10 @@ class BpeTokenizer:
         return " ".join(map(self.pieces.__getitem__, ids))
 
     def _encode_plain(self, text: str) -> bytes:
-        # A capital sigma is lower-cased alike everywhere in a word.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not text.isascii():
+            # A capital sigma is lower-cased alike everywhere in a word.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text.lower()
         if any(c in text for c in _CONTROL_SEPARATORS):
             chunks = [c for c in _WHITE_SPACE.split(text) if c]
         else:
@@ -119,31 +129,32 @@ class BpeTokenizer:
 
     def _merge(self, word: str) -> bytes:
         """Merge one word's bytes, lowest rank first, leftmost first among equals."""
+        width, rank_of, merged = self._width, self._ranks.get, self._merged
         symbols = [self._inner[b] for b in word.encode("utf-8")]
         symbols[-1] = self._end_of[symbols[-1]]
-        n, rank_of = len(symbols), self._ranks.get
+        n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        # An entry is the rank in the high bits and the left symbol's place in the low 32.
-        queue = [
-            rank << 32 | i
-            for i, pair in enumerate(zip(symbols, symbols[1:]))
-            if (rank := rank_of(pair)) is not None
-        ]
+        # An entry of the queue is a pair's rank and the place of its left symbol.
+        queue = []
+        for i in range(n - 1):
+            if (rank := rank_of(symbols[i] * width + symbols[i + 1])) is not None:
+                queue.append(rank + i)
         heapq.heapify(queue)
         while queue:
             entry = heapq.heappop(queue)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
-            j = after[i]
-            if j >= n or rank_of((symbols[i], symbols[j])) != rank:
+            i = entry & 0xFFFFFFFF
+            j, rank = after[i], entry - i
+            if j >= n or rank_of(symbols[i] * width + symbols[j]) != rank:
                 continue  # stale: one of the two was merged since
-            symbols[i], symbols[j] = self._merged[rank], -1
+            symbol = symbols[i] = merged[rank]
+            symbols[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (rank := rank_of((symbols[i], symbols[k]))) is not None:
-                    heapq.heappush(queue, rank << 32 | i)
-            if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], symbols[i]))) is not None:
-                heapq.heappush(queue, rank << 32 | h)
+                if (rank := rank_of(symbol * width + symbols[k])) is not None:
+                    heapq.heappush(queue, rank + i)
+            if (h := before[i]) >= 0 and (rank := rank_of(symbols[h] * width + symbol)) is not None:
+                heapq.heappush(queue, rank + h)
         return array("I", [s for s in symbols if s >= 0]).tobytes()
 
 
@@ -194,3 +205,27 @@ def decoded_text(ids: Column, vocabulary_json: str) -> Column:
         return pa.array(map(bpe.decode, ids), pa.string())
 
     return decode(ids)
+
+
+def round_trip(text: Column, vocabulary_json: str) -> Column:
+    """Per text: ``n_tokens``, ``ids_sha256`` of the decimal ids joined by spaces, and ``decoded_sha256`` of what they decode to.
+
+    Encodes, decodes and digests in one step, so that no token array leaves the Python process.
+    """
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digested(texts: pa.Array) -> pa.Array:
+        bpe = tokenizer(vocabulary_json)
+        rows = []
+        for text in texts:
+            ids = bpe.encode(text.as_py())
+            decimal = " ".join(map(str, ids)).encode()
+            rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+        n, ids_sha256, decoded_sha256 = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(n, pa.int64()), pa.array(ids_sha256, pa.string()), pa.array(decoded_sha256, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    # Spark would run a deterministic function again for each field that is used.
+    return digested.asNondeterministic()(text)

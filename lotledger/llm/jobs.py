@@ -65,14 +65,8 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
     """Per document: the number of its tokens, and digests of their ids and of what they decode to."""
-    words = vocabulary()
-    encoded = _documents(spark, location).select("doc_id", bpe.token_ids(F.col("text"), words).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), words), 256).alias("decoded_sha256"),
-    )
+    encoded = _documents(spark, location).select("doc_id", bpe.round_trip(F.col("text"), vocabulary()).alias("encoded"))
+    return encoded.select("doc_id", "encoded.*")
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -72,3 +73,15 @@ def test_columns_hold_what_the_tokenizer_gives(spark, path, library, data_dir):
         assert row.ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
         assert bytes(row.packed) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_round_trip_digests(spark, path, library):
+    rows = [(i, t) for i, t in enumerate([None, *ODD_TEXTS, "word, word. word!", "word, word. word!"])]
+    texts = spark.createDataFrame(rows, "n_tokens int, text string")
+    found = texts.select("text", bpe.round_trip(F.col("text"), bpe.read_vocabulary(path)).alias("r")).select("text", "r.*").collect()
+    assert len(found) == len(rows)
+    for row in found:
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded)]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
