@@ -15,10 +15,16 @@ documents; a small set is kept whole. The steps:
 3. The sketch of a pair's union estimates its similarity and filters.
 4. The full sets, compared exactly, decide.
 
-Within a list, the smallest document is paired with the others first, then
-about a square root of the documents with those not yet linked to them, then
-what is left. A group of copies is thus linked by about as many pairs as it
-has documents, while every pair of unlinked documents is still looked at.
+Within a list, the smallest document is paired with the others first. A group of
+copies is thus linked by about as many pairs as it has documents. Documents
+that then still share a list with one they are not linked to go through steps 2
+to 4 again with sketches many times larger, which tell documents that only have
+a long passage in common from near-duplicates. There about a square root of a
+list is paired with the rest of it, then what is left, so every pair of
+unlinked documents that can be near is looked at.
+
+With ``Similarity.whole`` above the size of the largest set no sketch is ever
+used, and the search is exact.
 
 Words are runs of bytes other than space and tab to carriage return, A-Z
 lower-cased. A text with fewer words than a shingle is one shingle; null,
@@ -29,7 +35,7 @@ an equal text, if there is one, and links nothing itself.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +66,10 @@ class Similarity:
     sketch: int = 128
     needed: int = 72
 
+    def finer(self) -> Similarity:
+        """The same similarity on sketches large enough to tell 70 % from 80 %."""
+        return replace(self, whole=max(4096, self.whole), sketch=2048, needed=2048 * self.percent // 100 - 121)
+
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
     """Distinct 64-bit hashes of the word shingles of a text, ascending."""
@@ -168,58 +178,73 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), edges)
 
 
-def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity) -> DataFrame:
-    """The component of every document that is near another one."""
+def _possible(how: Similarity) -> Column:
+    """Whether two sets that meet in a list can be near: alike in size, with enough values after the common one in both."""
     size, other_size = F.col("n_shingles"), F.col("other_size")
     shared = F.when(F.col("small"), (size + other_size) * how.percent / (100 + how.percent)).otherwise(how.needed)
-    # Two sets over the threshold are alike in size, and their first common value has enough values after it in both.
-    possible = (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * how.percent) & (
+    return (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * how.percent) & (
         F.least("left", "other_left") >= shared
     )
 
+
+def _first_pairs(index: DataFrame, how: Similarity) -> DataFrame:
+    """Each document of a list with the smallest one there."""
     hubs = index.groupBy("value").agg(F.min(F.struct("id", "n_shingles", "left")).alias("hub"))
     hubs = hubs.select(
         "value", F.col("hub.id").alias("b"), F.col("hub.n_shingles").alias("other_size"), F.col("hub.left").alias("other_left")
     ).checkpoint()
-    pairs = index.join(hubs, "value").where((F.col("id") != F.col("b")) & possible)
-    pairs = pairs.select(F.col("id").alias("a"), "b").distinct()
-    links = _confirmed(pairs, sets, full, how).checkpoint()
+    pairs = index.join(hubs, "value").where((F.col("id") != F.col("b")) & _possible(how))
+    return pairs.select(F.col("id").alias("a"), "b").distinct()
+
+
+def _open_lists(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """The part of the index whose lists hold documents of several components, with each document's ``component``."""
+    placed = index.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    several = placed.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return placed.join(several.where("least <> most").select("value"), "value").checkpoint()
+
+
+def _other_pairs(placed: DataFrame, chosen: Column, how: Similarity) -> DataFrame:
+    """Pairs of documents that share a list and no component, one of them among the ``chosen``."""
+    # A pair belongs to the first list that holds both; where the lists before agree, it came up there.
+    before = Window.partitionBy("id", "small").orderBy(F.desc("left")).rowsBetween(-EARLIER_LISTS, -1)
+    placed = placed.withColumn("earlier", F.collect_list("value").over(before))
+    others = placed.select(
+        "value",
+        "holders",
+        F.col("id").alias("b"),
+        F.col("n_shingles").alias("other_size"),
+        F.col("left").alias("other_left"),
+        F.col("component").alias("other"),
+        F.col("earlier").alias("other_earlier"),
+    )
+    return (
+        placed.drop("holders")
+        .join(others.where(chosen), "value")
+        .where((F.col("component") != F.col("other")) & _possible(how) & ~F.arrays_overlap("earlier", "other_earlier"))
+        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity) -> DataFrame:
+    """The component of every document that is near another one."""
+    links = _confirmed(_first_pairs(index, how), sets, full, how).checkpoint()
     labels = _components(links)
+    undecided = _open_lists(index, labels).select("id").distinct().checkpoint()
+    if undecided.isEmpty():
+        return labels
+    # What still shares a list is looked up again by finer sketches: most of it only shares a long passage.
+    how = how.finer()
+    size = F.size("set")
+    kept = F.when(size <= how.whole, F.col("set")).otherwise(F.slice("set", 1, how.sketch))
+    sets = full.join(undecided, "id", "left_semi").select("id", size.alias("n_shingles"), kept.alias("sketch"))
+    index = _index(sets, how)
     for chosen in (F.pmod(F.xxhash64("b"), F.ceil(F.sqrt("holders"))) == 0, F.lit(True)):
-        placed = (
-            index.join(labels, "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .checkpoint()
-        )
-        open_lists = (
-            placed.groupBy("value")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"))
-            .where("least <> most")
-            .select("value")
-            .checkpoint()
-        )
-        if open_lists.isEmpty():
+        placed = _open_lists(index, labels)
+        if placed.isEmpty():
             break
-        # A pair belongs to the first list that holds both; where the lists before agree, it came up there.
-        before = Window.partitionBy("id", "small").orderBy(F.desc("left")).rowsBetween(-EARLIER_LISTS, -1)
-        placed = placed.join(open_lists, "value").withColumn("earlier", F.collect_list("value").over(before))
-        others = placed.select(
-            "value",
-            "holders",
-            F.col("id").alias("b"),
-            F.col("n_shingles").alias("other_size"),
-            F.col("left").alias("other_left"),
-            F.col("component").alias("other"),
-            F.col("earlier").alias("other_earlier"),
-        )
-        pairs = (
-            placed.drop("holders")
-            .join(others.where(chosen), "value")
-            .where((F.col("component") != F.col("other")) & possible & ~F.arrays_overlap("earlier", "other_earlier"))
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-            .distinct()
-        )
-        found = _confirmed(pairs, sets, full, how).checkpoint()
+        found = _confirmed(_other_pairs(placed, chosen, how), sets, full, how).checkpoint()
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = _components(links)
