@@ -17,11 +17,11 @@ documents; a small set is kept whole. The steps:
 
 Within a list, the smallest document is paired with the others first. A group of
 copies is thus linked by about as many pairs as it has documents. Documents
-that then still share a list with one they are not linked to go through steps 2
-to 4 again with sketches many times larger, which tell documents that only have
-a long passage in common from near-duplicates. There about a square root of a
-list is paired with the rest of it, then what is left, so every pair of
-unlinked documents that can be near is looked at.
+whose sketches then still share a list with one they are not linked to get
+sketches many times larger, which tell documents that only have a long passage in
+common from near-duplicates. In what lists remain, about a square root of the
+documents is paired with the rest, then what is left, so every pair of unlinked
+documents that can be near is looked at.
 
 With ``Similarity.whole`` above the size of the largest set no sketch is ever
 used, and the search is exact.
@@ -231,15 +231,19 @@ def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity)
     """The component of every document that is near another one."""
     links = _confirmed(_first_pairs(index, how), sets, full, how).checkpoint()
     labels = _components(links)
-    undecided = _open_lists(index, labels).select("id").distinct().checkpoint()
-    if undecided.isEmpty():
+    placed = _open_lists(index, labels)
+    if placed.isEmpty():
         return labels
-    # What still shares a list is looked up again by finer sketches: most of it only shares a long passage.
+    # Sketches that still share a list are made finer: most of these documents only share a long passage.
     how = how.finer()
+    undecided = placed.select("id").distinct().checkpoint()
     size = F.size("set")
     kept = F.when(size <= how.whole, F.col("set")).otherwise(F.slice("set", 1, how.sketch))
     sets = full.join(undecided, "id", "left_semi").select("id", size.alias("n_shingles"), kept.alias("sketch"))
-    index = _index(sets, how)
+    sketched = placed.where("not small").select("id").distinct()
+    # Hashing the values again keeps these lists apart from those of the sets that were whole before.
+    finer = _index(sets.join(sketched, "id", "left_semi"), how).withColumn("value", F.xxhash64("value"))
+    index = finer.unionByName(placed.where("small").drop("component"))
     for chosen in (F.pmod(F.xxhash64("b"), F.ceil(F.sqrt("holders"))) == 0, F.lit(True)):
         placed = _open_lists(index, labels)
         if placed.isEmpty():
