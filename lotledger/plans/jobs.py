@@ -21,7 +21,8 @@ from lotledger.functions.codes import status_priority as status_priority_of
 from lotledger.functions.text import account_number as account_number_of
 from lotledger.functions.text import service_address as service_address_of
 from lotledger.functions.text import us_date as us_date_of
-from lotledger.operators import accounts, addresses, consumption, graph, intervals, meters, quality, stats
+from lotledger.operators import accounts, addresses, consumption, graph, history, intervals, meters, quality, stats
+from lotledger.operators import throughput, usage
 from lotledger.plans import reports, rollups
 from lotledger.sources import publish, sinks
 from lotledger.sources import tables as source_tables
@@ -39,6 +40,9 @@ CHANGE_TO = dt.date(2026, 4, 1)
 # The master-metered complex, a typed address that names a real lot.
 SAMPLE_ADDRESS = " 2200 n harbor view blvd master metered complex bayton ca 95001 "
 
+# First day of the reading period whose missing readings are estimated.
+PERIOD_START = dt.date(2026, 2, 1)
+
 # Span of the monthly in-force counts: the months the readings cover.
 MONTHLY_FROM = dt.date(2019, 1, 1)
 MONTHLY_TO = dt.date(2026, 6, 1)
@@ -567,3 +571,36 @@ def unbilled_metered_lots(spark: SparkSession, location: str) -> DataFrame:
 def inventory_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
     """Lots whose as-of inventory membership or account changed between two dates."""
     return rollups.inventory_change_between_dates(_t(spark, location), CHANGE_FROM, CHANGE_TO)
+
+
+# Histories and consumption
+
+
+def service_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per lot and run of days: the account that held it and the meter that served it."""
+    t = _t(spark, location)
+    return history.service_history(t.ub_master, t.ub_meter_con, t.ub_device)
+
+
+def meter_throughput(spark: SparkSession, location: str) -> DataFrame:
+    """Per meter: readings and volume measured over its life."""
+    t = _t(spark, location)
+    return throughput.meter_throughput(t.ub_meter_hist, t.ub_master, t.ub_meter_con, t.ub_device, t.ub_device_type)
+
+
+def consumption_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
+    """Per reading period and cost center: billed accounts and consumption."""
+    t = _t(spark, location)
+    return usage.consumption_by_cost_center(t.ub_meter_hist, t.ub_master)
+
+
+def consumption_by_calendar_month(spark: SparkSession, location: str) -> DataFrame:
+    """Per calendar month and cost center: water used in that month."""
+    t = _t(spark, location)
+    return usage.consumption_by_calendar_month(t.ub_meter_hist, t.ub_master)
+
+
+def estimated_consumption(spark: SparkSession, location: str) -> DataFrame:
+    """Per account in force at the start of the reading period: its estimated and its actual use."""
+    t = _t(spark, location)
+    return usage.estimated_consumption(t.ub_meter_hist, t.ub_master, READING_YEAR, READING_PERIOD, PERIOD_START)
