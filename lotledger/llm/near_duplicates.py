@@ -178,6 +178,19 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), edges)
 
 
+def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """The components once new links join some of them: only those are worked out again."""
+    ends = found
+    for end in ("a", "b"):
+        label = labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
+        ends = ends.join(label, end, "left")
+    ends = ends.select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b")).distinct()
+    joined = _components(ends.checkpoint()).withColumnRenamed("component", "joined")
+    # A document that had no link before is a component of its own, with its id for a label.
+    known = labels.join(joined.withColumnRenamed("id", "component"), "component", "full")
+    return known.select(F.coalesce("id", "component").alias("id"), F.coalesce("joined", "component").alias("component")).checkpoint()
+
+
 def _possible(how: Similarity) -> Column:
     """Whether two sets that meet in a list can be near: alike in size, with enough values after the common one in both."""
     size, other_size = F.col("n_shingles"), F.col("other_size")
@@ -229,8 +242,7 @@ def _other_pairs(placed: DataFrame, chosen: Column, how: Similarity) -> DataFram
 
 def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity) -> DataFrame:
     """The component of every document that is near another one."""
-    links = _confirmed(_first_pairs(index, how), sets, full, how).checkpoint()
-    labels = _components(links)
+    labels = _components(_confirmed(_first_pairs(index, how), sets, full, how).checkpoint())
     placed = _open_lists(index, labels)
     if placed.isEmpty():
         return labels
@@ -250,8 +262,7 @@ def _linked(index: DataFrame, sets: DataFrame, full: DataFrame, how: Similarity)
             break
         found = _confirmed(_other_pairs(placed, chosen, how), sets, full, how).checkpoint()
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = _components(links)
+            labels = _merged(labels, found)
     return labels
 
 
