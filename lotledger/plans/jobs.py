@@ -22,12 +22,13 @@ from lotledger.functions.text import account_number as account_number_of
 from lotledger.functions.text import service_address as service_address_of
 from lotledger.functions.text import us_date as us_date_of
 from lotledger.operators import accounts, addresses, consumption, graph, history, intervals, meters, quality, stats
-from lotledger.operators import throughput, usage
+from lotledger.operators import levels, posting, screening, spans, survival, throughput, usage
+from lotledger.operators import similar_addresses as address_pairs
 from lotledger.plans import reports, rollups
 from lotledger.sources import publish, sinks
 from lotledger.sources import tables as source_tables
 from lotledger.sources.tables import Tables
-from lotledger.sources.workspace import job_root
+from lotledger.sources.workspace import job_root, stored
 
 # Business defaults: the reading period of the billed summary, the date of
 # the as-of inventory, and the two dates the change report compares.
@@ -604,3 +605,41 @@ def estimated_consumption(spark: SparkSession, location: str) -> DataFrame:
     """Per account in force at the start of the reading period: its estimated and its actual use."""
     t = _t(spark, location)
     return usage.estimated_consumption(t.ub_meter_hist, t.ub_master, READING_YEAR, READING_PERIOD, PERIOD_START)
+
+
+def consumption_level_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Per account: when its use most likely moved to a lasting new level, and how sure that is."""
+    return levels.consumption_level_changes(_t(spark, location).ub_meter_hist)
+
+
+def period_totals_as_posted(spark: SparkSession, location: str) -> DataFrame:
+    """Per reading period: its billed totals at the end of every month in which readings of it were posted."""
+    return posting.period_totals_as_posted(_t(spark, location).ub_meter_hist)
+
+
+def billed_accounts_any_span(spark: SparkSession, location: str) -> DataFrame:
+    """About how many accounts were billed in any span of reading periods, from stored summaries of the periods."""
+    root = job_root(spark, "billed_accounts_any_span")
+    publish.publish(spans.billed_account_sketches(_t(spark, location).ub_meter_hist), root)
+    return spans.billed_accounts_any_span(publish.read_latest(spark, root))
+
+
+def clean_reading_history(spark: SparkSession, location: str) -> DataFrame:
+    """Readings held back for a clerk, with the reasons; the others are published as the clean history."""
+    t = _t(spark, location)
+    root = job_root(spark, "clean_reading_history")
+    screened = stored(screening.screened_readings(t.ub_meter_hist, t.ub_master, t.lot))
+    publish.publish(screened.where("size(problems) = 0").select(*t.ub_meter_hist.columns), root, label="accepted")
+    publish.publish(screened.where("size(problems) > 0"), root, label="quarantine")
+    return publish.read_latest(spark, root, label="quarantine")
+
+
+def meter_survival_by_model(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per meter model and age: the share of meters still in service."""
+    t = _t(spark, location)
+    return survival.meter_survival_by_model(t.ub_meter_con, t.ub_device, t.ub_device_type, as_of)
+
+
+def similar_addresses(spark: SparkSession, location: str) -> DataFrame:
+    """Per lot: other lots whose address is probably the same place keyed in differently."""
+    return address_pairs.similar_addresses(_t(spark, location).lot)
