@@ -22,9 +22,9 @@ from lotledger.functions.text import account_number as account_number_of
 from lotledger.functions.text import service_address as service_address_of
 from lotledger.functions.text import us_date as us_date_of
 from lotledger.operators import accounts, addresses, consumption, graph, history, intervals, meters, quality, stats
-from lotledger.operators import levels, posting, screening, spans, survival, throughput, usage
+from lotledger.operators import forecast, levels, posting, replacements, screening, spans, survival, throughput, usage
 from lotledger.operators import similar_addresses as address_pairs
-from lotledger.plans import reports, rollups
+from lotledger.plans import reconciliation, reports, rollups
 from lotledger.sources import publish, sinks
 from lotledger.sources import tables as source_tables
 from lotledger.sources.tables import Tables
@@ -44,6 +44,10 @@ SAMPLE_ADDRESS = " 2200 n harbor view blvd master metered complex bayton ca 9500
 # First day of the reading period whose missing readings are estimated.
 PERIOD_START = dt.date(2026, 2, 1)
 
+# First of the twelve reading periods whose billed consumption is forecast.
+FORECAST_YEAR = 2025
+FORECAST_PERIOD = 3
+
 # Span of the monthly in-force counts: the months the readings cover.
 MONTHLY_FROM = dt.date(2019, 1, 1)
 MONTHLY_TO = dt.date(2026, 6, 1)
@@ -643,3 +647,20 @@ def meter_survival_by_model(spark: SparkSession, location: str, as_of: dt.date =
 def similar_addresses(spark: SparkSession, location: str) -> DataFrame:
     """Per lot: other lots whose address is probably the same place keyed in differently."""
     return address_pairs.similar_addresses(_t(spark, location).lot)
+
+
+def meter_replacement_effect(spark: SparkSession, location: str) -> DataFrame:
+    """Per model of replaced meters: what the same customers' use measured before and after."""
+    t = _t(spark, location)
+    return replacements.meter_replacement_effect(t.ub_meter_hist, t.ub_master, t.ub_meter_con, t.ub_device, t.ub_device_type)
+
+
+def consumption_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Per cost center: billed consumption of a year ahead, with the actual figures so far."""
+    t = _t(spark, location)
+    return forecast.consumption_forecast(t.ub_meter_hist, t.ub_master, FORECAST_YEAR, FORECAST_PERIOD)
+
+
+def report_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Per lot: which of the three reports list it, why the others do not, and whether they agree."""
+    return reconciliation.report_reconciliation(_t(spark, location), READING_YEAR, READING_PERIOD, AS_OF)
