@@ -43,6 +43,31 @@ def consumption_by_cost_center(hist: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def consumption_subtotals(hist: DataFrame, master: DataFrame) -> DataFrame:
+    """Billed consumption per period and cost center, with subtotals per period, year and cost center and the grand total.
+
+    ``level`` names what a row adds up; the columns that it spans are null.
+    Every subtotal comes from the few rows per period and cost center, so the
+    readings are read and summed once.
+    """
+    year, period = PERIOD
+    levels = {
+        "period and cost center": [year, period, "cost_center"],
+        "period": [year, period],
+        "year and cost center": [year, "cost_center"],
+        "year": [year],
+        "cost center": ["cost_center"],
+        "total": [],
+    }
+    columns = [year, period, "cost_center"]
+    totals = consumption_by_cost_center(hist, master).groupingSets([[F.col(c) for c in cols] for cols in levels.values()], *columns)
+    # A bit of the grouping id is set for each column that a row spans.
+    spanned = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in cols): name for name, cols in levels.items()}
+    names = F.create_map(*[F.lit(x) for pair in spanned.items() for x in pair])
+    summed = totals.agg(F.grouping_id().cast("int").alias("spanned"), F.sum("consumption").alias("consumption"))
+    return summed.select(names[F.col("spanned")].alias("level"), *columns, "consumption")
+
+
 def consumption_by_calendar_month(hist: DataFrame, master: DataFrame) -> DataFrame:
     """Per calendar month and cost center: water used, whenever it was read.
 

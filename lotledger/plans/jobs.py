@@ -599,6 +599,12 @@ def consumption_by_cost_center(spark: SparkSession, location: str) -> DataFrame:
     return usage.consumption_by_cost_center(t.ub_meter_hist, t.ub_master)
 
 
+def consumption_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    """Billed consumption per period and cost center, with marked subtotals."""
+    t = _t(spark, location)
+    return usage.consumption_subtotals(t.ub_meter_hist, t.ub_master)
+
+
 def consumption_by_calendar_month(spark: SparkSession, location: str) -> DataFrame:
     """Per calendar month and cost center: water used in that month."""
     t = _t(spark, location)
