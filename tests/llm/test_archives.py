@@ -50,3 +50,30 @@ def test_both_versions_round_trip(spark, tmp_path):
 def test_a_damaged_header_names_the_archive():
     with pytest.raises(ValueError, match="bad.arc"):
         list(archives.arc_records(b"no header here\n", "bad.arc"))
+
+
+def test_damage_is_set_aside_and_the_rest_converted(spark, tmp_path):
+    good = arc(1, [("http://a/", "20200101000001", response(b"one"))])
+    # Made-up damage: a record cut short, a header line that is none, half a gzip file, a date that is none.
+    damaged = {
+        "cut": arc(1, [("http://b/", "20200101000001", response(b"two")), ("http://c/", "20200101000002", response(b"three"))])[:-4],
+        "header": good + b"no header here",
+        "zip": gzip.compress(good)[:-20],
+        "date": arc(1, [("http://d/", "2020", response(b"four"))]),
+    }
+    rows = [("good", bytearray(good)), *((name, bytearray(content)) for name, content in damaged.items()), ("none", None)]
+    found = archives.captures(spark.createDataFrame(rows, "path string, content binary"))
+    errors = [r.error for r in found.where("error is not null").collect()]
+    assert sorted(e.split(":")[0] for e in errors) == sorted(damaged)
+    archives.write_warc(found, f"{tmp_path}/out")
+    records = archives.read_warc(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.uri, r.record_type) for r in records) == [
+        ("http://a/", "response"), ("http://a/", "revisit"), ("http://b/", "response")
+    ]
+    assert len({r.record_id for r in records}) == 3
+
+
+def test_no_archives_and_further_columns(spark, tmp_path):
+    files = spark.createDataFrame([], "path string, content binary, record_id long, error string")
+    archives.write_warc(archives.captures(files), f"{tmp_path}/out")
+    assert archives.read_warc(spark, f"{tmp_path}/out").count() == 0
