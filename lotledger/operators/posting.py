@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import utc_date
+from lotledger.operators.accounts import ACCOUNT_KEY
+from lotledger.operators.ranking import task_count
 from lotledger.operators.stats import PERIOD
 
 
@@ -16,7 +18,8 @@ def period_totals_as_posted(hist: DataFrame) -> DataFrame:
     were sent twice count once. Totals are summed up per period and month
     before they are accumulated, so a period has one row per month.
     """
-    billed = hist.where("billed = 1 and reading_period is not null").distinct()
+    billed = hist.where("billed = 1 and reading_period is not null")
+    billed = billed.repartition(task_count(hist), *ACCOUNT_KEY, "posted_at").distinct()
     per_month = billed.groupBy(*PERIOD, F.trunc(utc_date("posted_at"), "month").alias("posted_month")).agg(
         F.count("*").alias("new_readings"), F.sum("consumption").alias("new_consumption")
     )

@@ -9,6 +9,10 @@ group into one task:
   result per task.
 * :func:`number_within_groups` numbers every row of a group by spreading
   the group over range partitions and adding per-partition offsets.
+
+Where groups are small but very many, combining rows before the shuffle saves
+nothing, and a task would hold all rows that it reads. :func:`task_count` tells
+into how many parts such a table is to be dealt first.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from lotledger.sources.workspace import shared_root
 # A side of a join may be broadcast when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Rows that one task groups, sorts or joins at a time.
+ROWS_PER_TASK = 500_000
+
 
 def best_of(keys: Sequence[Column], payload: Sequence[Column], *, when: Column | None = None) -> Column:
     """Aggregate that keeps the row with the largest ``keys``, with its ``payload``.
@@ -60,6 +67,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def task_count(df: DataFrame) -> int:
+    """Parts of about ``ROWS_PER_TASK`` rows in a stored table; counting its rows reads only the files' footers."""
+    return 1 + df.count() // ROWS_PER_TASK
+
+
 def number_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],

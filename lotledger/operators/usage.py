@@ -2,7 +2,8 @@
 
 Readings that were sent twice count once. All totals start from one row per
 account and period, or account and day, so a bulk account's readings are summed
-up before they are joined or ordered.
+up before they are joined or ordered. Readings are dealt to tasks by what they are
+summed up by, so repeats are dropped and sums taken in the same tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.codes import UNKNOWN_COST_CENTER, cost_center
 from lotledger.operators.accounts import ACCOUNT_KEY, accounts_in_force, lot_accounts
-from lotledger.operators.ranking import best_of
+from lotledger.operators.ranking import best_of, task_count
 from lotledger.operators.stats import PERIOD
 
 #: Significant digits to which values are grouped when the median of very many is taken.
@@ -34,10 +35,11 @@ def _with_cost_center(totals: DataFrame, master: DataFrame) -> DataFrame:
 
 def consumption_by_cost_center(hist: DataFrame, master: DataFrame) -> DataFrame:
     """Per reading period and cost center: billed accounts and their billed consumption."""
-    billed = hist.where("billed = 1 and reading_period is not null").distinct()
+    tasks = task_count(hist)
+    billed = hist.where("billed = 1 and reading_period is not null").repartition(tasks, *PERIOD, *ACCOUNT_KEY).distinct()
     per_account = billed.groupBy(*PERIOD, *ACCOUNT_KEY).agg(F.sum("consumption").alias("consumption"))
     return (
-        _with_cost_center(per_account, master)
+        _with_cost_center(per_account.repartition(tasks, *ACCOUNT_KEY), master)
         .groupBy(*PERIOD, "cost_center")
         .agg(F.count("*").alias("billed_accounts"), F.sum("consumption").alias("consumption"))
     )
@@ -75,21 +77,22 @@ def consumption_by_calendar_month(hist: DataFrame, master: DataFrame) -> DataFra
     days after the first up to and including the second. Its first reading
     counts on its own day. All rows together add up to all consumption.
     """
-    read = hist.where("read_date is not null and consumption is not null").distinct()
-    per_day = read.groupBy(*ACCOUNT_KEY, "read_date").agg(F.sum("consumption").alias("consumption"))
+    tasks = task_count(hist)
+    read = hist.where("read_date is not null and consumption is not null").repartition(tasks, *ACCOUNT_KEY, "read_date").distinct()
+    per_day = read.groupBy(*ACCOUNT_KEY, "read_date").agg(F.sum("consumption").alias("consumption")).repartition(tasks, *ACCOUNT_KEY)
     before = F.lag("read_date").over(Window.partitionBy(*ACCOUNT_KEY).orderBy("read_date"))
     spans = per_day.withColumn("first", F.coalesce(F.date_add(before, 1), F.col("read_date")))
     month = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("read_date", "month"), F.expr("interval 1 month")))
-    shares = spans.withColumn("month", month)
+    shares = _with_cost_center(spans, master).withColumn("month", month)
     days = F.datediff(F.least("read_date", F.last_day("month")), F.greatest("first", "month")) + 1
     share = F.col("consumption") * days / (F.datediff("read_date", "first") + 1)
-    per_month = shares.groupBy(*ACCOUNT_KEY, "month").agg(F.sum(share).alias("consumption"))
-    return _with_cost_center(per_month, master).groupBy("month", "cost_center").agg(F.sum("consumption").alias("consumption"))
+    return shares.groupBy("month", "cost_center").agg(F.sum(share).alias("consumption"))
 
 
 def account_uses(hist: DataFrame) -> DataFrame:
     """Per account and reading period with a figure: its ``use``, billed or not."""
-    read = hist.where("reading_period is not null and consumption is not null").distinct()
+    read = hist.where("reading_period is not null and consumption is not null")
+    read = read.repartition(task_count(hist), *ACCOUNT_KEY, *PERIOD).distinct()
     return read.groupBy(*ACCOUNT_KEY, *PERIOD).agg(F.sum("consumption").alias("use"))
 
 
