@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.accounts import ACCOUNT_KEY
+from lotledger.operators.ranking import task_count
 
 
-def _account_problems(readings: DataFrame, master: DataFrame, lot: DataFrame) -> DataFrame:
+def _account_problems(readings: DataFrame, master: DataFrame, lot: DataFrame, tasks: int) -> DataFrame:
     """Per account and read date of ``readings``: what its account records say against them."""
-    days = readings.select(*ACCOUNT_KEY, "read_date").distinct()
+    days = readings.select(*ACCOUNT_KEY, "read_date").repartition(tasks, *ACCOUNT_KEY, "read_date").distinct()
+    days = days.repartition(tasks, *ACCOUNT_KEY)
     lots = lot.select("lot_no", F.lit(True).alias("has_lot")).distinct()
     records = (
         master.join(lots, "lot_no", "left")
@@ -38,11 +40,11 @@ def screened_readings(hist: DataFrame, master: DataFrame, lot: DataFrame) -> Dat
     stands on no known lot) and ``OUTSIDE_TENANCY`` (read on a day on which the
     account was not in service).
     """
-    readings = hist.groupBy(*hist.columns).agg(F.count("*").alias("copies"))
-    about = _account_problems(hist, master, lot).select(
-        *[F.col(c).alias(f"_{c}") for c in (*ACCOUNT_KEY, "read_date")], "no_account", "has_lot", "outside"
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*ACCOUNT_KEY, "read_date")]
+    tasks = task_count(hist)
+    # Structs are equal, and so meet in a join, also where fields of both are null.
+    day = F.struct(*ACCOUNT_KEY, "read_date").alias("_day")
+    readings = hist.select("*", day).repartition(tasks, "_day").groupBy(*hist.columns, "_day").agg(F.count("*").alias("copies"))
+    about = _account_problems(hist, master, lot, tasks).select(day, "no_account", "has_lot", "outside").repartition(tasks, "_day")
     checks = {
         "NEGATIVE_USE": F.col("consumption") < 0,
         "NO_ACCOUNT": F.col("no_account"),
@@ -53,4 +55,4 @@ def screened_readings(hist: DataFrame, master: DataFrame, lot: DataFrame) -> Dat
         "OUTSIDE_TENANCY": ~F.col("no_account") & F.col("outside"),
     }
     problems = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in checks.items()]))
-    return readings.join(about, same, "left").select(*hist.columns, "copies", problems.alias("problems"))
+    return readings.join(about, "_day", "left").select(*hist.columns, "copies", problems.alias("problems"))
