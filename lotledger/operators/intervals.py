@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.codes import cost_center
 from lotledger.operators.accounts import ACCOUNT_KEY
+from lotledger.operators.ranking import task_count
 
 
 def _valid_tenancies(master: DataFrame) -> DataFrame:
@@ -104,10 +105,14 @@ def readings_outside_tenancy(hist: DataFrame, master: DataFrame) -> DataFrame:
     its number of rows, so a bulk account's readings shrink to one row per
     day before they meet the (few) master rows of that account.
     """
+    tasks = task_count(hist)
     per_day = (
         hist.where(F.col("read_date").isNotNull())
+        .select(*ACCOUNT_KEY, "read_date")
+        .repartition(tasks, *ACCOUNT_KEY, "read_date")
         .groupBy(*ACCOUNT_KEY, "read_date")
         .agg(F.count(F.lit(1)).alias("_rows"))
+        .repartition(tasks, *ACCOUNT_KEY)
     )
     intervals = master.select(*ACCOUNT_KEY, "connect_date", "final_date")
     inside = (

@@ -21,6 +21,7 @@ def tables(spark):
 JOBS = {
     "calendar months": lambda t: usage.consumption_by_calendar_month(t["ub_meter_hist"], t["ub_master"]),
     "screening": lambda t: screening.screened_readings(t["ub_meter_hist"], t["ub_master"], t["lot"]),
+    "tenancy": lambda t: intervals.readings_outside_tenancy(t["ub_meter_hist"], t["ub_master"]),
     "posting": lambda t: posting.period_totals_as_posted(t["ub_meter_hist"]),
 }
 
