@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.usage import consumption_by_cost_center
+from lotledger.sources.workspace import stored
 
 #: Reading periods of a year, and thus periods forecast at once.
 PERIODS_A_YEAR = 12
@@ -25,8 +26,11 @@ def consumption_forecast(hist: DataFrame, master: DataFrame, from_year: int, fro
     the given period on have no part in it.
     """
     start = _number(from_year, from_period)
-    figures = consumption_by_cost_center(hist, master).select(
-        "cost_center", _number(F.col("reading_year"), F.col("reading_period")).alias("number"), "consumption"
+    # Stored, since the few figures are needed several times and come from all readings.
+    figures = stored(
+        consumption_by_cost_center(hist, master).select(
+            "cost_center", _number(F.col("reading_year"), F.col("reading_period")).alias("number"), "consumption"
+        )
     )
     years_ago = F.floor((start - 1 - F.col("number")) / PERIODS_A_YEAR)
     season = F.pmod("number", F.lit(PERIODS_A_YEAR))

@@ -20,6 +20,7 @@ def tables(spark):
 
 JOBS = {
     "calendar months": lambda t: usage.consumption_by_calendar_month(t["ub_meter_hist"], t["ub_master"]),
+    "cost centers": lambda t: usage.consumption_by_cost_center(t["ub_meter_hist"], t["ub_master"]),
     "screening": lambda t: screening.screened_readings(t["ub_meter_hist"], t["ub_master"], t["lot"]),
     "tenancy": lambda t: intervals.readings_outside_tenancy(t["ub_meter_hist"], t["ub_master"]),
     "posting": lambda t: posting.period_totals_as_posted(t["ub_meter_hist"]),
@@ -31,3 +32,8 @@ def test_tasks_grow_in_number_with_the_readings(tables, monkeypatch, job):
     monkeypatch.setattr(ranking, "ROWS_PER_TASK", 3)
     plan = JOBS[job](tables)._jdf.queryExecution().optimizedPlan().toString()
     assert ", 14" in "".join(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+
+
+def test_forecast_reads_the_readings_once(tables):
+    found = forecast.consumption_forecast(tables["ub_meter_hist"], tables["ub_master"], 2025, 1)
+    assert "cust_no" not in found._jdf.queryExecution().optimizedPlan().toString()
