@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.accounts import ACCOUNT_KEY
 from lotledger.operators.meters import connection_devices, eligible_meters, model_lookup
+from lotledger.operators.ranking import task_count
 
 
 def _presence(con: DataFrame, device: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def _presence(con: DataFrame, device: DataFrame) -> DataFrame:
     )
 
 
-def _single_devices(asked: DataFrame, presence: DataFrame) -> DataFrame:
+def _single_devices(asked: DataFrame, presence: DataFrame, tasks: int) -> DataFrame:
     """For the ``asked`` lots and days: ``devices`` there, and their id if it is one."""
     one, device = F.lit(1), F.col("ub_device_id").cast("decimal(38,0)")
     events = (
@@ -47,9 +48,9 @@ def _single_devices(asked: DataFrame, presence: DataFrame) -> DataFrame:
         )
         .unionByName(asked.withColumn("came", F.lit(0)).withColumn("ids", F.lit(0).cast("decimal(38,0)")))
     )
-    per_day = events.groupBy("lot_no", "read_date").agg(
+    per_day = events.repartition(tasks, "lot_no", "read_date").groupBy("lot_no", "read_date").agg(
         F.sum("came").alias("came"), F.sum("ids").alias("ids"), F.bool_or(F.col("came") == 0).alias("asked")
-    )
+    ).repartition(tasks, "lot_no")
     so_far = Window.partitionBy("lot_no").orderBy("read_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_day.select("lot_no", "read_date", "asked", F.sum("came").over(so_far).alias("devices"), F.sum("ids").over(so_far).alias("ids"))
     # The sum of the ids of one device is its id.
@@ -60,15 +61,18 @@ def _single_devices(asked: DataFrame, presence: DataFrame) -> DataFrame:
 
 def readings_by_device(hist: DataFrame, master: DataFrame, con: DataFrame, device: DataFrame) -> DataFrame:
     """Per account and read date: its distinct ``readings``, their ``consumption``, and the one device that can have measured them, or null."""
-    per_day = hist.distinct().groupBy(*ACCOUNT_KEY, "read_date").agg(
+    tasks, account_day = task_count(hist), (*ACCOUNT_KEY, "read_date")
+    per_day = hist.repartition(tasks, *account_day).distinct().groupBy(*account_day).agg(
         F.count("*").alias("readings"), F.sum("consumption").alias("consumption")
     )
     lots = master.where("lot_no is not null").select(*ACCOUNT_KEY, "lot_no").distinct()
-    asked = per_day.where("read_date is not null").select(*ACCOUNT_KEY, "read_date").join(lots, list(ACCOUNT_KEY))
-    found = _single_devices(asked.select("lot_no", "read_date").distinct(), _presence(con, device))
+    days = hist.where("read_date is not null").select(*account_day).repartition(tasks, *account_day).distinct()
+    asked = days.repartition(tasks, *ACCOUNT_KEY).join(lots, list(ACCOUNT_KEY))
+    found = _single_devices(asked.select("lot_no", "read_date"), _presence(con, device), tasks)
     # An account on several lots has one candidate if each lot has the same one, or none.
     same = (F.max("devices") == 1) & (F.min("ub_device_id") == F.max("ub_device_id"))
-    decided = asked.join(found, ["lot_no", "read_date"]).groupBy(*ACCOUNT_KEY, "read_date").agg(
+    on_lots = asked.repartition(tasks, "lot_no", "read_date").join(found, ["lot_no", "read_date"])
+    decided = on_lots.repartition(tasks, *account_day).groupBy(*account_day).agg(
         F.when(same, F.min("ub_device_id")).alias("ub_device_id")
     )
     return per_day.join(decided, [*ACCOUNT_KEY, "read_date"], "left")

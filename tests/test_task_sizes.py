@@ -24,6 +24,7 @@ JOBS = {
     "screening": lambda t: screening.screened_readings(t["ub_meter_hist"], t["ub_master"], t["lot"]),
     "tenancy": lambda t: intervals.readings_outside_tenancy(t["ub_meter_hist"], t["ub_master"]),
     "posting": lambda t: posting.period_totals_as_posted(t["ub_meter_hist"]),
+    "throughput": lambda t: throughput.meter_throughput(*[t[n] for n in ("ub_meter_hist", "ub_master", "ub_meter_con", "ub_device", "ub_device_type")]),
 }
 
 
