@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.accounts import ACCOUNT_KEY
 from lotledger.operators.meters import connection_devices, eligible_meters, model_lookup
+from lotledger.operators.ranking import task_count
 from lotledger.operators.throughput import readings_by_device
 
 #: Days before and after an exchange whose readings are compared.
@@ -36,9 +37,8 @@ def meter_replacement_effect(
     them, so the accounts and exchanges of a large lot never meet pairwise.
     """
     measured = readings_by_device(hist, master, con, device).where("ub_device_id is not null")
-    readings = hist.where("consumption is not null").distinct().join(
-        measured.select(*ACCOUNT_KEY, "read_date", "ub_device_id"), [*ACCOUNT_KEY, "read_date"]
-    )
+    dealt = hist.where("consumption is not null").repartition(task_count(hist), *ACCOUNT_KEY, "read_date")
+    readings = dealt.distinct().join(measured.select(*ACCOUNT_KEY, "read_date", "ub_device_id"), [*ACCOUNT_KEY, "read_date"])
     exchanges = meter_exchanges(con, device)
     after = F.datediff("read_date", "day")
 

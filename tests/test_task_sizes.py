@@ -25,6 +25,7 @@ JOBS = {
     "tenancy": lambda t: intervals.readings_outside_tenancy(t["ub_meter_hist"], t["ub_master"]),
     "posting": lambda t: posting.period_totals_as_posted(t["ub_meter_hist"]),
     "throughput": lambda t: throughput.meter_throughput(*[t[n] for n in ("ub_meter_hist", "ub_master", "ub_meter_con", "ub_device", "ub_device_type")]),
+    "replacements": lambda t: replacements.meter_replacement_effect(*[t[n] for n in ("ub_meter_hist", "ub_master", "ub_meter_con", "ub_device", "ub_device_type")]),
 }
 
 
