@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.accounts import ACCOUNT_KEY
+from lotledger.operators.ranking import task_count
 from lotledger.operators.stats import PERIOD
 from lotledger.operators.usage import account_uses
 
@@ -25,7 +26,7 @@ def consumption_level_changes(hist: DataFrame) -> DataFrame:
     """
     account = Window.partitionBy(*ACCOUNT_KEY)
     in_order = account.orderBy(*PERIOD)
-    uses = account_uses(hist).withColumn("use", F.round("use", USE_DECIMALS))
+    uses = account_uses(hist).withColumn("use", F.round("use", USE_DECIMALS)).repartition(task_count(hist), *ACCOUNT_KEY)
     above_less_below = F.rank().over(account.orderBy(F.desc("use"))) - F.rank().over(account.orderBy("use"))
     placed = uses.select(
         "*", above_less_below.alias("step"), F.row_number().over(in_order).alias("place"), F.count("*").over(account).alias("periods")

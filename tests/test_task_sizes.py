@@ -23,6 +23,7 @@ JOBS = {
     "cost centers": lambda t: usage.consumption_by_cost_center(t["ub_meter_hist"], t["ub_master"]),
     "screening": lambda t: screening.screened_readings(t["ub_meter_hist"], t["ub_master"], t["lot"]),
     "tenancy": lambda t: intervals.readings_outside_tenancy(t["ub_meter_hist"], t["ub_master"]),
+    "levels": lambda t: levels.consumption_level_changes(t["ub_meter_hist"]),
     "posting": lambda t: posting.period_totals_as_posted(t["ub_meter_hist"]),
     "throughput": lambda t: throughput.meter_throughput(*[t[n] for n in ("ub_meter_hist", "ub_master", "ub_meter_con", "ub_device", "ub_device_type")]),
     "replacements": lambda t: replacements.meter_replacement_effect(*[t[n] for n in ("ub_meter_hist", "ub_master", "ub_meter_con", "ub_device", "ub_device_type")]),
