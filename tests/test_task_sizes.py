@@ -40,3 +40,12 @@ def test_tasks_grow_in_number_with_the_readings(tables, monkeypatch, job):
 def test_forecast_reads_the_readings_once(tables):
     found = forecast.consumption_forecast(tables["ub_meter_hist"], tables["ub_master"], 2025, 1)
     assert "cust_no" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_streamed_totals_need_no_state_store(spark, tables, tmp_path):
+    landing, output, progress = (str(tmp_path / name) for name in ("landing", "output", "progress"))
+    for _ in range(2):
+        tables["ub_meter_hist"].coalesce(1).write.mode("append").parquet(landing)
+        readings.maintain_billed_accounts(spark, landing, output, progress, max_files_per_trigger=1)
+    assert readings.read_billed_accounts(spark, output).agg(F.sum("billed_rows")).first()[0] == 80
+    assert not (tmp_path / "progress" / "state").exists()
