@@ -49,3 +49,10 @@ def test_streamed_totals_need_no_state_store(spark, tables, tmp_path):
         readings.maintain_billed_accounts(spark, landing, output, progress, max_files_per_trigger=1)
     assert readings.read_billed_accounts(spark, output).agg(F.sum("billed_rows")).first()[0] == 80
     assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_missed_readings_keep_one_table_of_accounts_per_batch(spark, tables, tmp_path):
+    landing, output = str(tmp_path / "landing"), tmp_path / "output"
+    tables["ub_meter_hist"].coalesce(1).write.parquet(landing)
+    silence.alert_missed_readings(spark, landing, str(output), str(tmp_path / "progress"))
+    assert sorted(p.name.split("-")[0] for p in output.iterdir() if not p.name.startswith("_")) == ["alerts", "silences"]
