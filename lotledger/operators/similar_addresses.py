@@ -6,7 +6,8 @@ texts that few edits apart always share such a remainder. A lookup also holds
 the numbers of the address, which must agree, and skips digits and spaces,
 since leaving characters out never adds edits. Only texts that meet in a lookup
 are compared. Lots with equal texts are one entry throughout, so a text that
-very many lots share is compared once.
+very many lots share is compared once. A text has hundreds of lookups, so these
+carry its hash, and the texts join the pairs that met.
 """
 
 from __future__ import annotations
@@ -58,14 +59,16 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
     remainders = F.flatten(F.transform(F.array(letters), _remainders))
     # A text has hundreds of lookups, so small partitions of texts must stay apart.
     spread = texts.select("text").repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
-    lookups = spread.select("text", _numbers("text").alias("numbers"), F.explode(remainders).alias("rest")).select(
-        "text", F.xxhash64("numbers", "rest").alias("lookup")
-    )
+    lookups = spread.select(
+        F.xxhash64("text").alias("a"), _numbers("text").alias("numbers"), F.explode(remainders).alias("rest")
+    ).select("a", F.xxhash64("numbers", "rest").alias("lookup"))
     # Spark judges the lookups by the size of the texts and would broadcast them.
-    other = lookups.select("lookup", F.col("text").alias("other")).hint("merge")
+    other = lookups.select("lookup", F.col("a").alias("b")).hint("merge")
     # Stored first, since Spark would otherwise compare texts before it drops their repeated meetings.
-    met = stored(lookups.join(other, "lookup").where("text < other").select("text", "other").distinct())
-    alike = met.where(_numbers("text") == _numbers("other"))
+    met = stored(lookups.join(other, "lookup").where("a < b").select("a", "b").distinct())
+    named = met.join(texts.select(F.xxhash64("text").alias("a"), "text"), "a")
+    named = named.join(texts.select(F.xxhash64("text").alias("b"), F.col("text").alias("other")), "b")
+    alike = named.where(_numbers("text") == _numbers("other")).select("text", "other")
     pairs = alike.withColumn("edits", F.levenshtein("text", "other", MOST_EDITS)).where("edits >= 0")
     return pairs.unionByName(pairs.select(F.col("other").alias("text"), F.col("text").alias("other"), "edits"))
 
