@@ -114,7 +114,8 @@ def sketches(text: Column, how: Similarity) -> Column:
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["n_shingles", "digest", "sketch"]
         )
 
-    return sketched(text)
+    # Spark would run a deterministic function again, in a process of its own, for each filter on its result.
+    return sketched.asNondeterministic()(text)
 
 
 def _index(sets: DataFrame, how: Similarity) -> DataFrame:

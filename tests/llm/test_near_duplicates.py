@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from lotledger.llm.near_duplicates import Similarity, near_duplicate_groups
+from pyspark.sql import functions as F
+
+from lotledger.llm.near_duplicates import Similarity, near_duplicate_groups, sketches
 
 FOUR_WORDS = Similarity(words=4)
 
@@ -80,3 +82,10 @@ def test_repeated_rows_null_ids_other_columns_and_empty_table(spark):
         (0, 2, 1), (1, 2, 1), (1, 2, 1), (2, 0, 2),
     ]
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_a_filter_on_sketches_does_not_make_them_twice(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id bigint, text string")
+    described = docs.select("doc_id", sketches(F.col("text"), FOUR_WORDS).alias("s")).select("doc_id", "s.*")
+    plan = described.where("n_shingles > 0 and doc_id is not null")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
