meter_replacement_effect: match only readings near an exchange with devices

Symptom: The job shuffled many times the size of the reading history; over 8 million readings it was stopped for using more than 0.73 GB of disk.
Evidence: Every reading was matched with lots and devices in about ten shuffles, though only 0.9 of 8 million readings lie within a year of an exchange on a lot of their account.
Fix: These readings are now picked first, in one shuffle of the history, and then matched. Use before and after an exchange comes from one aggregation instead of two and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2021 -> 949 s, shuffle 9.09 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 512 -> 390 MB; at 6 GB of input CPU 11245 -> 3308 s, shuffle 58.57 -> 18.35 GB, spill 0.00 -> 0.42 GB, read 9.21 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1919 -> 930 s, shuffle 8.00 -> 2.75 GB, spill 0.06 -> 0.00 GB, read 1.49 -> 1.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 1208 -> 387 MB.

@@ -9,6 +9,7 @@ from lotledger.operators.accounts import ACCOUNT_KEY
 from lotledger.operators.meters import connection_devices, eligible_meters, model_lookup
 from lotledger.operators.ranking import task_count
 from lotledger.operators.throughput import readings_by_device
+from lotledger.sources.workspace import stored
 
 #: Days before and after an exchange whose readings are compared.
 COMPARED_DAYS = 365
@@ -27,6 +28,24 @@ def meter_exchanges(con: DataFrame, device: DataFrame) -> DataFrame:
     return per_day.where("went = 1 and came = 1 and old_device <> new_device").select(*EXCHANGE)
 
 
+def _readings_near_exchanges(hist: DataFrame, master: DataFrame, exchanges: DataFrame, tasks: int) -> DataFrame:
+    """Readings with a consumption, taken within a year of an exchange on a lot of their account.
+
+    Accounts and readings meet by quarter, so the readings of a bulk account
+    spread over many tasks. Each lot has one row a quarter, so the accounts and
+    exchanges of a large lot never meet pairwise; readings between two exchanges
+    may thus stay in.
+    """
+    start, end = F.trunc(F.date_sub("day", COMPARED_DAYS), "quarter"), F.date_add("day", COMPARED_DAYS)
+    quarters = exchanges.select("lot_no", "day", F.explode(F.sequence(start, end, F.expr("interval 3 months"))).alias("quarter"))
+    lots = quarters.groupBy("lot_no", "quarter").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    account_quarter = [*ACCOUNT_KEY, "quarter"]
+    accounts = master.join(lots, "lot_no").groupBy(*account_quarter).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    dealt = hist.where("consumption is not null").withColumn("quarter", F.trunc("read_date", "quarter")).repartition(tasks, *account_quarter)
+    near = (F.datediff("read_date", "first") > -COMPARED_DAYS) & (F.datediff("read_date", "last") <= COMPARED_DAYS)
+    return dealt.join(accounts, account_quarter).where(near).select(*hist.columns)
+
+
 def meter_replacement_effect(
     hist: DataFrame, master: DataFrame, con: DataFrame, device: DataFrame, device_type: DataFrame
 ) -> DataFrame:
@@ -35,21 +54,23 @@ def meter_replacement_effect(
     An account counts if it was read on both meters, within a year of the
     exchange. Readings find their exchange through the device that measured
     them, so the accounts and exchanges of a large lot never meet pairwise.
+    Only readings near an exchange are matched with devices, which takes many steps.
     """
-    measured = readings_by_device(hist, master, con, device).where("ub_device_id is not null")
-    dealt = hist.where("consumption is not null").repartition(task_count(hist), *ACCOUNT_KEY, "read_date")
-    readings = dealt.distinct().join(measured.select(*ACCOUNT_KEY, "read_date", "ub_device_id"), [*ACCOUNT_KEY, "read_date"])
-    exchanges = meter_exchanges(con, device)
-    after = F.datediff("read_date", "day")
-
-    def usual_use(side: str, within, name: str) -> DataFrame:
-        found = readings.join(exchanges, (F.col("ub_device_id") == F.col(side)) & within)
-        return found.groupBy(*EXCHANGE, *ACCOUNT_KEY).agg(F.percentile("consumption", 0.5).alias(name))
-
-    before_use = usual_use("old_device", (after > -COMPARED_DAYS) & (after <= 0), "before")
-    after_use = usual_use("new_device", (after > 0) & (after <= COMPARED_DAYS), "after")
+    tasks, account_day = task_count(hist), [*ACCOUNT_KEY, "read_date"]
+    exchanges = stored(meter_exchanges(con, device))
+    near = stored(_readings_near_exchanges(hist, master, exchanges, tasks))
+    measured = readings_by_device(near, master, con, device, tasks).where("ub_device_id is not null")
+    readings = near.repartition(tasks, *account_day).distinct().join(measured.select(*account_day, "ub_device_id"), account_day)
+    meters = exchanges.withColumn("ub_device_id", F.explode(F.array("old_device", "new_device")))
+    after, on_old = F.datediff("read_date", "day"), F.col("ub_device_id") == F.col("old_device")
+    before_use = F.when(on_old & (after > -COMPARED_DAYS) & (after <= 0), F.col("consumption"))
+    after_use = F.when(~on_old & (after > 0) & (after <= COMPARED_DAYS), F.col("consumption"))
+    use = readings.join(meters, "ub_device_id").select(*EXCHANGE, *ACCOUNT_KEY, before_use.alias("before"), after_use.alias("after"))
+    usual = use.where("before is not null or after is not null").groupBy(*EXCHANGE, *ACCOUNT_KEY).agg(
+        F.percentile("before", 0.5).alias("before"), F.percentile("after", 0.5).alias("after")
+    )
     on_lot = master.select(*ACCOUNT_KEY, "lot_no")
-    compared = before_use.join(after_use, [*EXCHANGE, *ACCOUNT_KEY]).join(on_lot, [*ACCOUNT_KEY, "lot_no"], "left_semi")
+    compared = usual.where("before is not null and after is not null").join(on_lot, [*ACCOUNT_KEY, "lot_no"], "left_semi")
     types = device.select(F.col("ub_device_id").alias("old_device"), "ub_device_type_id")
     models = model_lookup(device_type).select("ub_device_type_id", "model_no", F.lit(True).alias("known"))
     return (

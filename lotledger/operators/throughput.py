@@ -59,9 +59,12 @@ def _single_devices(asked: DataFrame, presence: DataFrame, tasks: int) -> DataFr
     )
 
 
-def readings_by_device(hist: DataFrame, master: DataFrame, con: DataFrame, device: DataFrame) -> DataFrame:
-    """Per account and read date: its distinct ``readings``, their ``consumption``, and the one device that can have measured them, or null."""
-    tasks, account_day = task_count(hist), (*ACCOUNT_KEY, "read_date")
+def readings_by_device(hist: DataFrame, master: DataFrame, con: DataFrame, device: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per account and read date: its distinct ``readings``, their ``consumption``, and the one device that can have measured them, or null.
+
+    ``tasks`` is the number of parts to deal readings into, by default as many as suit ``hist``.
+    """
+    tasks, account_day = tasks or task_count(hist), (*ACCOUNT_KEY, "read_date")
     per_day = hist.repartition(tasks, *account_day).distinct().groupBy(*account_day).agg(
         F.count("*").alias("readings"), F.sum("consumption").alias("consumption")
     )
