meter_replacement_effect: let tasks grow in number with the readings

Symptom: When readings near an exchange are picked, each task would take more of them as the history grows.
Evidence: Spark dealt the readings into its default number of parts, 12 here; projected to 30 GB, the largest task read 5216 MB.
Fix: The accounts they meet are dealt into the same number of parts as the readings, so Spark keeps that number, about 500,000 readings a part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2021 -> 949 s, shuffle 9.09 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 512 -> 390 MB; at 6 GB of input CPU 11245 -> 3308 s, shuffle 58.57 -> 18.35 GB, spill 0.00 -> 0.42 GB, read 9.21 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1919 -> 930 s, shuffle 8.00 -> 2.75 GB, spill 0.06 -> 0.00 GB, read 1.49 -> 1.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 1208 -> 387 MB.

@@ -40,7 +40,9 @@ def _readings_near_exchanges(hist: DataFrame, master: DataFrame, exchanges: Data
     quarters = exchanges.select("lot_no", "day", F.explode(F.sequence(start, end, F.expr("interval 3 months"))).alias("quarter"))
     lots = quarters.groupBy("lot_no", "quarter").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     account_quarter = [*ACCOUNT_KEY, "quarter"]
-    accounts = master.join(lots, "lot_no").groupBy(*account_quarter).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Dealt into as many parts as the readings; otherwise Spark would deal these into its default number.
+    on_lots = master.join(lots, "lot_no").repartition(tasks, *account_quarter)
+    accounts = on_lots.groupBy(*account_quarter).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     dealt = hist.where("consumption is not null").withColumn("quarter", F.trunc("read_date", "quarter")).repartition(tasks, *account_quarter)
     near = (F.datediff("read_date", "first") > -COMPARED_DAYS) & (F.datediff("read_date", "last") <= COMPARED_DAYS)
     return dealt.join(accounts, account_quarter).where(near).select(*hist.columns)
